@@ -559,3 +559,142 @@ def category_codes(spark, base_dir):
     tg = TableGraphs(spark, base_dir)
     schemes = tg.table("groupings").select("graph_id", "scheme").distinct()
     return quality.category_codes(tg.reference_partitions, tg.graph_vertices, schemes)
+
+
+class GivenGraphs(TableGraphs):
+    """The same derived tables for graphs given as DataFrames instead of stored tables.
+
+    vertices: graph_id, node_id, name, declared; edge_rows: graph_id, src, dst,
+    weight (one row per observation); params: graph_id, tele, err_factor,
+    label_rounds. The key column is called graph_id whatever it holds (a file
+    path, a configuration id).
+    """
+
+    def __init__(self, spark, vertices: DataFrame, edge_rows: DataFrame, params: DataFrame):
+        super().__init__(spark, base_dir="")
+        self._vertices = vertices
+        self._rows = edge_rows
+        self._params = params
+
+    @cached_property
+    def valid_links(self) -> DataFrame:
+        return self._rows
+
+    @cached_property
+    def graph_vertices(self) -> DataFrame:
+        return self._vertices
+
+    @cached_property
+    def graph_parameters(self) -> DataFrame:
+        sizes = self._vertices.groupBy("graph_id").agg(F.count(F.lit(1)).alias("n_vertices"))
+        p = self._params
+        return materialize(sizes.join(p, "graph_id").select(
+            "graph_id", "tele", "err_factor", F.col("label_rounds").cast("int").alias("label_rounds"),
+            "n_vertices",
+            ((F.col("tele") > 0) & (F.col("tele") < 1) & (F.col("err_factor") > 0)
+             & (F.col("label_rounds") > 0)).alias("valid"),
+        ))
+
+
+def default_params(keys: DataFrame) -> DataFrame:
+    """Default run parameters for every key of ``keys`` (column graph_id)."""
+    return keys.select("graph_id").distinct().select(
+        "graph_id",
+        F.lit(cleaning.DEFAULT_TELE).alias("tele"),
+        F.lit(cleaning.DEFAULT_ERR_FACTOR).alias("err_factor"),
+        F.lit(cleaning.DEFAULT_LABEL_ROUNDS).alias("label_rounds"),
+    )
+
+
+def community_graph_document(spark, base_dir):
+    """Reduced community graph of each clustered graph as one JSON document."""
+    from graphloom.sources.writers import community_documents
+
+    tg = TableGraphs(spark, base_dir)
+    return _documents(tg)
+
+
+def _documents(tg):
+    from graphloom.sources.writers import community_documents
+
+    summary = _community_summary(tg.mapeq_membership, tg.rank)
+    flows = _community_flows(tg.mapeq_membership, tg.edge_flow)
+    return community_documents(summary, flows, tg.valid_params.select("graph_id"))
+
+
+def label_text_lines(spark, base_dir, out_dir: str | None = None):
+    """'id label' lines per graph, ordered by label then id; written per graph with ``out_dir``."""
+    from graphloom.sources.writers import membership_lines, write_lines
+
+    lines = membership_lines(
+        TableGraphs(spark, base_dir).label_propagation, ["graph_id"], "node_id", "label", by_group=True
+    )
+    if out_dir:
+        write_lines(lines, out_dir, ["graph_id"], ["line_no"])
+    return lines
+
+
+def membership_text_lines(spark, base_dir, out_dir: str | None = None):
+    """'id group' lines per reference partition, ordered by vertex id."""
+    from graphloom.sources.writers import membership_lines, write_lines
+
+    part = TableGraphs(spark, base_dir).reference_partitions
+    lines = membership_lines(part, ["graph_id", "scheme"], "node_id", "group_id", by_group=False)
+    if out_dir:
+        write_lines(lines, out_dir, ["graph_id", "scheme"], ["line_no"])
+    return lines
+
+
+def table_graph_clustering(spark, base_dir, out_dir: str | None = None, state_dir: str | None = None):
+    """End-to-end map-equation clustering of every stored graph with valid parameters.
+
+    With ``out_dir``: writes the quarantined link rows, the graphs skipped for
+    invalid parameters, the membership table, the code-length trace and one
+    reduced-graph JSON document per graph. ``state_dir`` keeps the merge state;
+    running again with the same folder after a stop resumes from it.
+    """
+    from graphloom.sources.writers import write_documents, write_table
+
+    tg = TableGraphs(spark, base_dir)
+    result = tg.merge("exact", state_dir=state_dir)
+    tg.__dict__["exact_merge"] = result
+    membership = tg.mapeq_membership
+    if out_dir:
+        write_table(tg.quarantined_links, f"{out_dir}/quarantined_links")
+        write_table(tg.graph_parameters.filter(~F.col("valid")), f"{out_dir}/skipped_graphs")
+        write_table(membership, f"{out_dir}/membership")
+        write_table(result.trace, f"{out_dir}/codelength_trace")
+        write_documents(_documents(tg), f"{out_dir}/community_graph", ["graph_id"])
+    return membership
+
+
+def table_graph_labels(spark, base_dir, out_dir: str | None = None):
+    """Label propagation of every stored graph with its configured rounds."""
+    from graphloom.sources.writers import membership_lines, write_lines, write_table
+
+    tg = TableGraphs(spark, base_dir)
+    labels_df = tg.label_propagation
+    if out_dir:
+        write_table(tg.quarantined_links, f"{out_dir}/quarantined_links")
+        write_table(labels_df, f"{out_dir}/labels")
+        lines = membership_lines(labels_df, ["graph_id"], "node_id", "label", by_group=True)
+        write_lines(lines, f"{out_dir}/label_text", ["graph_id"], ["line_no"])
+    return labels_df
+
+
+def approx_vertex_counts(spark, base_dir):
+    from graphloom.operators import approx
+
+    return approx.vertex_counts(TableGraphs(spark, base_dir).valid_links)
+
+
+def approx_degree_quantiles(spark, base_dir):
+    from graphloom.operators import approx
+
+    return approx.degree_quantiles(TableGraphs(spark, base_dir).valid_links)
+
+
+def approx_hub_vertices(spark, base_dir):
+    from graphloom.operators import approx
+
+    return approx.hub_vertices(TableGraphs(spark, base_dir).valid_links)
