@@ -53,18 +53,21 @@ class EdgeTable:
         )
 
 
-def stream_changes(spark: SparkSession, changes_path: str, table: EdgeTable,
+def stream_changes(spark: SparkSession, source_dir: str, file_pattern: str, table: EdgeTable,
                    checkpoint: str, files_per_batch: int = 1) -> None:
-    """Read the change feed as a stream and upsert each micro-batch into ``table``.
+    """Read the change feed files of ``source_dir`` matching ``file_pattern`` as a stream
+    and upsert each micro-batch into ``table``.
 
     Runs until all available input is processed; progress is kept in
-    ``checkpoint`` so a restarted stream continues where it stopped.
+    ``checkpoint`` so a restarted stream continues where it stopped, and files
+    already processed are not read again.
     """
-    schema = spark.read.parquet(changes_path).schema
+    schema = spark.read.option("pathGlobFilter", file_pattern).parquet(source_dir).schema
     stream = (
         spark.readStream.schema(schema)
+        .option("pathGlobFilter", file_pattern)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(changes_path)
+        .parquet(source_dir)
     )
     query = (
         stream.writeStream.foreachBatch(lambda batch, _epoch: table.apply(batch))
@@ -82,5 +85,5 @@ def streaming_edge_upsert(spark, base_dir, table_dir: str | None = None):
     root = table_dir or scratch_path(spark, "edge-table")
     table = EdgeTable(spark, f"{root}/table")
     table.create(TableGraphs(spark, base_dir).merged_edges)
-    stream_changes(spark, f"{base_dir.rstrip('/')}/link_changes.parquet", table, f"{root}/stream-checkpoint")
+    stream_changes(spark, base_dir, "link_changes*.parquet", table, f"{root}/stream-checkpoint")
     return table.live()
