@@ -34,10 +34,13 @@ SET_LIMIT = 256
 DEGREE_LIMIT = 128
 TINY = 1e-12
 
-SIM_SCHEMA = (
-    "graph_id bigint, kind string, seq int, a bigint, b bigint, dl double, cl double, "
+# Output of the replay; the graph key keeps the type of the input's graph_id
+# (bigint for stored graphs, string for graphs keyed by file path).
+SIM_FIELDS = (
+    "kind string, seq int, a bigint, b bigint, dl double, cl double, "
     "module bigint, n bigint, p double, w double, q double"
 )
+SIM_COLUMNS = ["graph_id"] + [c.split()[0] for c in SIM_FIELDS.split(", ")]
 
 
 def candidate_sets(scored: DataFrame, cands: DataFrame, n_graphs: int) -> DataFrame:
@@ -118,7 +121,8 @@ def _plogp1(x: float) -> float:
 
 def replay(pdf: pd.DataFrame) -> pd.DataFrame:
     """Greedy merges on one graph's candidate set; see the module docstring."""
-    g = int(pdf["graph_id"].iloc[0])
+    g = pdf["graph_id"].iloc[0]
+    g = g.item() if hasattr(g, "item") else g
     row0 = pdf.iloc[0]
     q_sum, cl, prob_sum = float(row0.q_sum), float(row0.codelength), float(row0.prob_sum)
     n_vert, tau, mods = float(row0.n_vertices), float(row0.tau), int(row0.modules)
@@ -218,9 +222,7 @@ def replay(pdf: pd.DataFrame) -> pd.DataFrame:
         out.append((g, "stat", None, None, None, None, None, m, int(n), p, w, q))
     if out:
         out.append((g, "state", seq, None, None, None, cl, None, mods, q_sum, None, None))
-    if not out:
-        return pd.DataFrame(columns=[c.split()[0] for c in SIM_SCHEMA.split(", ")])
-    return pd.DataFrame(out, columns=[c.split()[0] for c in SIM_SCHEMA.split(", ")])
+    return pd.DataFrame(out, columns=SIM_COLUMNS)
 
 
 def run_replay(sets: DataFrame) -> DataFrame:
@@ -230,7 +232,8 @@ def run_replay(sets: DataFrame) -> DataFrame:
     import sys
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return sets.groupBy("graph_id").applyInPandas(replay, SIM_SCHEMA)
+    key_type = sets.schema["graph_id"].dataType.simpleString()
+    return sets.groupBy("graph_id").applyInPandas(replay, f"graph_id {key_type}, {SIM_FIELDS}")
 
 
 def apply_renames(cands: DataFrame, mapping: DataFrame, new_stats: DataFrame, bound: int) -> DataFrame:
