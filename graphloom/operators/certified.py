@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 
 from graphloom.session import maybe_broadcast
 
-SET_LIMIT = 256
-DEGREE_LIMIT = 128
+SET_LIMIT = 8192
+DEGREE_LIMIT = 256
 TINY = 1e-12
 
 # Output of the replay; the graph key keeps the type of the input's graph_id
