@@ -120,9 +120,13 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
         F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(x, lambda v: v != 0),
         F.lit(False),
     )
-    usable = vectors.filter(valid).select("vec_id", "label", "embedding")
-    classes = usable.groupBy("label", "embedding").agg(
-        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.collect_list("vec_id").alias("members")
+    names = [F.xxhash64(F.lit(k), "label", "embedding").alias(f"name{k}") for k in (1, 2)]
+    usable = vectors.filter(valid).select("vec_id", "label", "embedding", *names)
+    classes = usable.groupBy("name1", "name2").agg(
+        F.min("vec_id").alias("vec_id"),
+        F.count("*").alias("copies"),
+        F.any_value("label").alias("label"),
+        F.any_value("embedding").alias("embedding"),
     )
     classes = cut_lineage(classes)
 
@@ -167,11 +171,16 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     found = cut_lineage(met.mapInArrow(compare, "u long, n long, v long"))
     links = found.groupBy(F.col("u").alias("first")).agg(F.sum("n").alias("others"))
     reached = connected_components(found.select("u", "v")).withColumnRenamed("u", "first")
-    members = classes.select(F.col("vec_id").alias("first"), "copies", F.explode("members").alias("vec_id"))
-    known = members.join(links, "first", "left").join(reached, "first", "left").select(
-        "vec_id",
-        (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
-        F.coalesce("component", "first").alias("component_id"),
+    firsts = classes.select("name1", "name2", F.col("vec_id").alias("first"), "copies")
+    members = usable.select("vec_id", "name1", "name2").join(firsts, ["name1", "name2"])
+    known = (
+        members.join(links, "first", "left")
+        .join(reached, "first", "left")
+        .groupBy("vec_id")  # a repeated id has one answer
+        .agg(
+            F.max(F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
+            F.min(F.coalesce("component", "first")).alias("component_id"),
+        )
     )
     every = vectors.select("vec_id").join(known, "vec_id", "left")
     return every.select(

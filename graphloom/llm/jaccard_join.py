@@ -241,3 +241,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 def document_families(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate families of all documents: five-word shingles, similarity 0.8 or more."""
     return similar_documents(read_table(spark, base_dir, "documents"))
+
+
+def one_per_family(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` whose doc_id names its family; a repeated doc_id stays once."""
+    families = similar_documents(docs, width, percent).filter("doc_id = component_id").select("doc_id")
+    return docs.join(families, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)

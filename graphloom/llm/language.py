@@ -127,7 +127,7 @@ def _has_letter(data: np.ndarray) -> bool:
     return any(c.isalpha() for c in data[data >= 128].tobytes().decode("utf-8", "replace"))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel | None, least: float = 0.5) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel | None, least: float = 0.35) -> DataFrame:
     """The rows of ``docs`` whose language is told with a score of at least ``least``."""
     told = identify(docs, model).filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least))
     return docs.join(told.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
