@@ -140,6 +140,7 @@ def _open_block(percent: int):
     def close_pairs(rows: pd.DataFrame) -> tuple[list[int], list[int]]:
         rows = rows.sort_values("n", kind="stable")
         ids, n, side = (rows[c].to_numpy() for c in ("doc_id", "n", "side"))
+        opened, here = [set(g) for g in rows["groups"]], rows["grp"].iloc[0]
         words = [np.frombuffer(s, np.uint64) for s in rows["sketch"]]
         by_length: dict[int, np.ndarray] = {}
         left, right = [], []
@@ -157,7 +158,8 @@ def _open_block(percent: int):
             both = n[i + 1 : reach[i]] + n[i]
             near = apart * (100 + percent) <= both * (100 - percent)
             near &= (side[i + 1 : reach[i]] != side[i]) | (side[i] == 0)
-            hits = np.flatnonzero(near) + i + 1
+            # A pair that opens several groups together leaves the first of them only.
+            hits = [k for k in (np.flatnonzero(near) + i + 1).tolist() if min(opened[i] & opened[k]) == here]
             left += [ids[i]] * len(hits)
             right += ids[hits].tolist()
         return left, right
@@ -177,7 +179,7 @@ def _open_block(percent: int):
 
 
 def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (u > v) that may reach the threshold, one row per pair and opened block."""
+    """Distinct pairs (u > v) that may reach the threshold, each one once."""
     rare = sets.select(F.explode("rare").alias("token"), "doc_id")
     matrix = (
         rare.groupBy("token")
@@ -186,11 +188,12 @@ def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
         .select(F.array_min("members").alias("grp"), F.explode("members").alias("doc_id"))
         .distinct()
     )
-    opened = deal(cut_lineage(matrix), ["grp"], "doc_id", BLOCK).join(
-        sets.select("doc_id", "n", "sketch"), "doc_id"
-    )
-    opened = by_block(opened.select("block", "side", "doc_id", "n", "sketch"))
-    return opened.mapInArrow(_open_block(percent), "u long, v long").distinct()
+    matrix = cut_lineage(matrix)
+    members = matrix.groupBy("doc_id").agg(F.collect_list("grp").alias("groups"))
+    members = members.join(sets.select("doc_id", "n", "sketch").dropDuplicates(["doc_id"]), "doc_id")
+    opened = deal(matrix, ["grp"], "doc_id", BLOCK).join(members, "doc_id")
+    opened = by_block(opened.select("block", "side", "grp", "doc_id", "n", "sketch", "groups"))
+    return opened.mapInArrow(_open_block(percent), "u long, v long")
 
 
 def confirmed_pairs(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
