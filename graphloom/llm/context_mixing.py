@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from graphloom.llm.text import Texts, fold, mix, read_table, slices, word_hashes
 from graphloom.session import cut_lineage
 
-BUNDLE_BYTES = 8_000_000
+BUNDLE_BYTES = 4_000_000
 FOLDS = 10
 TUNING_FOLD = 9
 _END = mix(np.array([0x5EED], np.uint64))
@@ -95,6 +95,20 @@ def byte_runs(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return key, texts.offsets + np.arange(len(texts) + 1)
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys, and the place of each key among them."""
+    if len(keys) == 0 or len(keys) >= 1 << 24 or int(keys.max()) >> 40:
+        return np.unique(keys, return_inverse=True)
+    # Key and position fit in one integer, and plain sorting is much faster than an argsort.
+    joined = np.sort((keys << np.uint64(24)) | np.arange(len(keys), dtype=np.uint64))
+    place = (joined & np.uint64((1 << 24) - 1)).astype(np.int64)
+    joined >>= np.uint64(24)
+    first = np.concatenate([[True], joined[1:] != joined[:-1]])
+    inverse = np.empty(len(keys), np.int64)
+    inverse[place] = np.cumsum(first) - 1
+    return joined[first], inverse
+
+
 def _counted(keys: np.ndarray, begins: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys, and how often each occurs in the chosen texts."""
     every, inverse = np.unique(keys, return_inverse=True)
@@ -200,7 +214,7 @@ def byte_chances(bundles: DataFrame) -> DataFrame:
         for row in _rows(batches):
             texts, folds = _opened(row)
             keys, begins = byte_runs(texts)
-            every, inverse = np.unique(keys, return_inverse=True)
+            every, inverse = distinct(keys)
             n = [np.bincount(inverse, np.repeat(f, np.diff(begins)), len(every)).astype(np.int32)
                  for f in ((folds != 0) & (folds != TUNING_FOLD), folds == TUNING_FOLD)]
             cuts = np.searchsorted(every, np.arange(257, dtype=np.uint64) << np.uint64(32))
@@ -229,8 +243,10 @@ def byte_chances(bundles: DataFrame) -> DataFrame:
             value = np.frombuffer(row["chances"], np.float32)[np.searchsorted(known, keys)]
             yield pa.RecordBatch.from_pydict({"bundle": [row["bundle"]], "part": [row["part"]], "value": [value.tobytes()]})
 
-    asked = bundles.select("bundle", "folds", "ends", "data").mapInArrow(
-        ask, "bundle long, part long, keys binary, fitted binary, tuning binary"
+    asked = cut_lineage(
+        bundles.select("bundle", "folds", "ends", "data").mapInArrow(
+            ask, "bundle long, part long, keys binary, fitted binary, tuning binary"
+        )
     )
     models = cut_lineage(asked.groupBy("part").applyInPandas(learn, "part long, known binary, chances binary"))
     return asked.select("bundle", "part", "keys").join(models, "part").mapInArrow(
@@ -265,7 +281,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
             c = np.frombuffer(b"".join(row["words"]), np.int64)[inverse]
             base = np.log10((c + 0.1) / (tokens + 0.1 * (kinds + 1)))
             runs, first = byte_runs(texts)
-            _, inverse = np.unique(runs, return_inverse=True)
+            _, inverse = distinct(runs)
             bits = np.frombuffer(b"".join(row["runs"]), np.float32)[inverse].astype(np.float64)
             bits = np.add.reduceat(bits, first[:-1])
             size = np.diff(texts.offsets)
