@@ -62,21 +62,6 @@ def write_token_files(
     """Encode ``docs`` (doc_id, text) and write them to ``path`` in ascending doc_id order."""
     text = docs.sparkSession.sparkContext.broadcast(vocabulary_json)
 
-    def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(text.value, end_id, keeps_space).encode
-        for batch in batches:
-            for texts in slices(batch.column("text")):
-                ids, bounds = encode(texts)
-                # Two bytes hold most vocabularies' ids and halve what is shuffled.
-                wide = bool(len(ids)) and int(ids.max()) > 0xFFFF
-                packed = ids.astype("<u4" if wide else "<u2")
-                values = [packed[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(texts.first, len(texts)), pa.array(values, pa.binary()),
-                     pa.array([wide] * len(values), pa.bool_())],
-                    ["doc_id", "ids", "wide"],
-                )
-
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, chunk = TaskContext.get().partitionId(), 0
         waiting, size, begun = [], 0, []
@@ -87,21 +72,31 @@ def write_token_files(
                    "planes": to_planes(ids, width, bits), "docs": begun}
             return pa.RecordBatch.from_pylist([row], _CHUNK_TYPE)
 
+        encode = encoder(text.value, end_id, keeps_space).encode
         for batch in batches:
-            for doc_id, packed, wide in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "ids", "wide"))):
-                ids = np.frombuffer(packed, "<u4" if wide else "<u2").astype(np.uint32)
-                begun.append({"doc_id": doc_id, "at": size, "n_tokens": len(ids)})
-                waiting.append(ids)
-                size += len(ids)
-                while size >= CHUNK:
-                    joined = np.concatenate(waiting)
-                    yield close(joined[:CHUNK])
-                    waiting, size, begun, chunk = [joined[CHUNK:]], size - CHUNK, [], chunk + 1
+            doc_ids = batch.column("doc_id").to_pylist()
+            for texts in slices(batch.column("text")):
+                ids, bounds = encode(texts)
+                at = 0
+                while at < len(texts):
+                    # The documents that begin in the open chunk; the last one may run on.
+                    end = min(int(np.searchsorted(bounds, bounds[at] + CHUNK - size, "left")), len(texts))
+                    begun += [
+                        {"doc_id": doc_ids[texts.first + k], "at": size + int(bounds[k] - bounds[at]),
+                         "n_tokens": int(bounds[k + 1] - bounds[k])}
+                        for k in range(at, end)
+                    ]
+                    waiting.append(ids[bounds[at] : bounds[end]])
+                    size += int(bounds[end] - bounds[at])
+                    at = end
+                    while size >= CHUNK:
+                        joined = np.concatenate(waiting)
+                        yield close(joined[:CHUNK])
+                        waiting, size, begun, chunk = [joined[CHUNK:]], size - CHUNK, [], chunk + 1
         if size:
             yield close(np.concatenate(waiting))
 
-    encoded = docs.select("doc_id", "text").mapInArrow(encode_all, "doc_id long, ids binary, wide boolean")
-    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(chunks, CHUNKS).write.parquet(path)
 
 
