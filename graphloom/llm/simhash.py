@@ -6,13 +6,12 @@ weight for or against each bit, and the majority gives the fingerprint. Texts wi
 like terms get fingerprints that differ in few bits.
 
 ``within_radius`` finds all pairs of fingerprints in a Hamming radius: they are cut
-into blocks, and for each choice of two blocks there is a table that has them moved to
-the front, as its key.
+into blocks, and for each block there is a table that has it moved to the front, as its
+key.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -85,16 +84,15 @@ def likeness(a: Column, b: Column) -> Column:
 def within_radius(prints: DataFrame, radius: int = 3) -> DataFrame:
     """Pairs (a, b), a < b, of distinct fingerprints that differ in at most ``radius`` bits.
 
-    The digits are cut into radius + 2 blocks, so a pair within the radius agrees in at
-    least two of them, and some table holds both under one key.
+    The digits are cut into radius + 1 blocks, so a pair within the radius agrees in at
+    least one of them, and that block's table holds both under one key.
     """
-    if not 0 <= radius < 30:
-        raise ValueError("radius must lie between 0 and 29")
+    if not 0 <= radius < 16:
+        raise ValueError("radius must lie between 0 and 15")
     distinct = prints.select("fingerprint").filter("fingerprint is not null").distinct()
-    cuts = [32 * k // (radius + 2) for k in range(radius + 3)]
+    cuts = [32 * k // (radius + 1) for k in range(radius + 2)]
     blocks = [F.substring("fingerprint", p + 1, q - p) for p, q in zip(cuts[:-1], cuts[1:])]
-    keys = F.array(*(F.concat(x, y) for x, y in combinations(blocks, 2)))
-    keyed = distinct.select("fingerprint", F.posexplode(keys).alias("tbl", "key"))
+    keyed = distinct.select("fingerprint", F.posexplode(F.array(*blocks)).alias("tbl", "key"))
     a, b = keyed.withColumnRenamed("fingerprint", "a"), keyed.withColumnRenamed("fingerprint", "b")
     met = a.join(b, ["tbl", "key"]).filter((F.col("a") < F.col("b")) & (distance(F.col("a"), F.col("b")) <= radius))
     return met.select("a", "b").distinct()
