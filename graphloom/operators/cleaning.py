@@ -75,6 +75,7 @@ def normalized_edges(loop_free: DataFrame) -> DataFrame:
     hub's edges are split by the skew-join handling of adaptive execution
     instead of landing in one window partition.
     """
+    loop_free = loop_free.filter("weight > 0")  # an edge of weight 0 is never taken
     out = vertex_out_weight(loop_free).withColumnRenamed("node_id", "src")
     return loop_free.join(out, ["graph_id", "src"]).select(
         "graph_id", "src", "dst", (F.col("weight") / F.col("out_weight")).alias("prob")

@@ -8,6 +8,9 @@ the longest path, so long chains do not need one round per link.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,14 +40,32 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _hooked(moved.unionByName(low.withColumnRenamed("low", "v")))
 
 
+def _spanning(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The edges of a partition that join two trees of its forest; the others say nothing new."""
+    root: dict[int, int] = {}
+
+    def find(node: int) -> int:
+        while root.setdefault(node, node) != node:
+            root[node] = node = root[root[node]]
+        return node
+
+    for batch in batches:
+        keep = []
+        for u, v in zip(batch.column("u").to_pylist(), batch.column("v").to_pylist()):
+            a, b = find(u), find(v)
+            root[max(a, b)] = min(a, b)
+            keep.append(a != b)
+        yield batch.filter(pa.array(keep, pa.bool_()))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(u, component) for each vertex of ``edges`` (u, v) that has a real neighbour.
+    """(u, component) for each vertex of ``edges`` (u, v: bigint) that has a real neighbour.
 
     ``component`` is the smallest vertex id that can be reached. A vertex that is
     its own component's smallest member is part of the result; vertices with no
     edge, or with self loops only, are not. An empty edge set gives no rows.
     """
-    edges = cut_lineage(_hooked(edges))
+    edges = cut_lineage(cut_lineage(_hooked(edges)).mapInArrow(_spanning, "u long, v long"))
     seen = None
     while True:
         edges = cut_lineage(_small_star(_large_star(edges)))
