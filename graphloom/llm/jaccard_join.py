@@ -12,7 +12,8 @@ similarity of 0.8 with it, so only those few go into the matrix.
    union; with any other group its overlap stays below the threshold.
 3. Open. Within an opened group, parity sketches of the sets give a lower bound of
    each pair's difference. Only pairs below the allowed difference leave the group.
-4. Check. The texts of these pairs are compared exactly.
+4. Check. The texts of these pairs are compared exactly, first each member's nearest
+   pair, then all pairs whose ends are not yet in one family.
 
 Equal sets are joined first and take part once, however many copies there are.
 The order of shingles comes from one fixed-size table of counters over the whole
@@ -134,12 +135,14 @@ def shingle_sets(docs: DataFrame, width: int, percent: int, ranks: bytes) -> Dat
     return docs.select("doc_id", "text").mapInArrow(describe, schema)
 
 
-def _open_block(percent: int):
-    """Pairs of one opened group that the sketches can't rule out."""
+def _open_block(percent: int, nearest: bool):
+    """Pairs of one opened group that the sketches can't rule out and that lie in different
+    families; with ``nearest`` only the nearest one of each member."""
 
     def close_pairs(rows: pd.DataFrame) -> tuple[list[int], list[int]]:
         rows = rows.sort_values("n", kind="stable")
         ids, n, side = (rows[c].to_numpy() for c in ("doc_id", "n", "side"))
+        family = rows["family"].to_numpy()
         opened, here = [set(g) for g in rows["groups"]], rows["grp"].iloc[0]
         words = [np.frombuffer(s, np.uint64) for s in rows["sketch"]]
         by_length: dict[int, np.ndarray] = {}
@@ -158,8 +161,11 @@ def _open_block(percent: int):
             both = n[i + 1 : reach[i]] + n[i]
             near = apart * (100 + percent) <= both * (100 - percent)
             near &= (side[i + 1 : reach[i]] != side[i]) | (side[i] == 0)
+            near &= family[i + 1 : reach[i]] != family[i]
+            if nearest and near.any():
+                near = np.arange(len(near)) == np.where(near, apart / both, np.inf).argmin()
             # A pair that opens several groups together leaves the first of them only.
-            hits = [k for k in (np.flatnonzero(near) + i + 1).tolist() if min(opened[i] & opened[k]) == here]
+            hits = [k for k in (np.flatnonzero(near) + i + 1).tolist() if nearest or min(opened[i] & opened[k]) == here]
             left += [ids[i]] * len(hits)
             right += ids[hits].tolist()
         return left, right
@@ -178,8 +184,8 @@ def _open_block(percent: int):
     return run
 
 
-def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (u > v) that may reach the threshold, each one once."""
+def opened_groups(sets: DataFrame) -> DataFrame:
+    """The members of each group that more than one document opens, dealt into blocks."""
     rare = sets.select(F.explode("rare").alias("token"), "doc_id")
     matrix = (
         rare.groupBy("token")
@@ -192,8 +198,23 @@ def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
     members = matrix.groupBy("doc_id").agg(F.collect_list("grp").alias("groups"))
     members = members.join(sets.select("doc_id", "n", "sketch").dropDuplicates(["doc_id"]), "doc_id")
     opened = deal(matrix, ["grp"], "doc_id", BLOCK).join(members, "doc_id")
-    opened = by_block(opened.select("block", "side", "grp", "doc_id", "n", "sketch", "groups"))
-    return opened.mapInArrow(_open_block(percent), "u long, v long")
+    return opened.select("block", "side", "grp", "doc_id", "n", "sketch", "groups")
+
+
+def candidate_pairs(opened: DataFrame, families: DataFrame | None, percent: int) -> DataFrame:
+    """Pairs (u > v) that may reach the threshold and lie in different ``families``.
+
+    Without families it is each member's nearest pair of a group only: enough to join most
+    of a large family, so that its many other pairs need no check.
+    """
+    if families is None:
+        rows = opened.withColumn("family", F.col("doc_id"))
+    else:
+        known = families.select(F.col("u").alias("doc_id"), "component")
+        rows = opened.join(known, "doc_id", "left").withColumn("family", F.coalesce("component", "doc_id"))
+        rows = rows.drop("component")
+    pairs = by_block(rows).mapInArrow(_open_block(percent, families is None), "u long, v long")
+    return pairs.distinct() if families is None else pairs
 
 
 def confirmed_pairs(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -231,8 +252,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     first = sets.filter("n > 0").groupBy(*names).agg(F.min("doc_id").alias("first"))
     first = cut_lineage(first)
     distinct = sets.join(first.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    pairs = cut_lineage(candidate_pairs(distinct, percent))
-    linked = connected_components(confirmed_pairs(pairs, docs, width, percent))
+    opened = opened_groups(distinct)
+    links = cut_lineage(confirmed_pairs(cut_lineage(candidate_pairs(opened, None, percent)), docs, width, percent))
+    rest = cut_lineage(candidate_pairs(opened, connected_components(links), percent))
+    linked = connected_components(links.unionByName(confirmed_pairs(rest, docs, width, percent)))
     classes = first.join(linked.withColumnRenamed("u", "first"), "first", "left")
     return sets.join(classes, names, "left").select(
         "doc_id",
