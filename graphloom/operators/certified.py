@@ -11,27 +11,33 @@ below the smallest dL (rounded to 12 decimals) of all pairs outside it at the
 start of the round, it is also the best pair overall; the set's pairs are
 recomputed exactly after each merge.
 
-Per graph the set is bounded: the pairs whose dL lies in the lowest buckets of
-a histogram of dL - best (at most ``SET_LIMIT`` pairs), plus every pair of
-those pairs' modules that have at most ``DEGREE_LIMIT`` pairs ("complete"
-modules). Merges continue while both modules are complete; a merge with an
-incomplete module may end the chain. The replay runs per graph in
-``applyInPandas`` on that bounded set only.
+Per graph the set is bounded: at most ``SET_LIMIT`` pairs of the lowest dL, taken
+by cells of a histogram over dL and m1, plus every pair of those pairs' modules
+that have at most ``DEGREE_LIMIT`` pairs. A module is complete when all its pairs
+lie in the set. Outside pairs are compared by their full key (rounded dL, m1, m2),
+so ties don't end a round. The replay runs per graph in ``applyInPandas`` on that
+bounded set only.
+
+``replay`` with ``certified=False`` gives up the order, not the code length: it goes
+on with the set's own best pair even if an outside pair may be better. A pair is
+known exactly while one of its ends is complete, so hubs take many neighbours in
+one round.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from graphloom.session import maybe_broadcast
+from graphloom.session import materialize, maybe_broadcast
 
-SET_LIMIT = 8192
-DEGREE_LIMIT = 256
+SET_LIMIT = 32768
+DEGREE_LIMIT = 64
+CELLS = 256
 TINY = 1e-12
 
 # Output of the replay; the graph key keeps the type of the input's graph_id
@@ -47,168 +53,143 @@ def candidate_sets(scored: DataFrame, cands: DataFrame, n_graphs: int) -> DataFr
     """Bounded per-graph pair sets with completeness flags and round scalars."""
     key = F.struct(F.round("dl", 12).alias("k"), "m1", "m2")
     best = scored.groupBy("graph_id").agg(
-        F.min(key).alias("bk"), F.min("dl").alias("bdl"), F.min_by("dl", key).alias("chosen_dl")
+        F.min(key).alias("bk"), F.min("dl").alias("bdl"), F.min_by("dl", key).alias("chosen_dl"),
+        F.min("m1").alias("low"), (F.max("m1") - F.min("m1") + 1).alias("width"),
     ).filter(F.col("chosen_dl") <= 0)
     best = maybe_broadcast(best, n_graphs)
     d = F.col("dl") - F.col("bdl")
-    bucket = F.when(d <= TINY, F.lit(-1)).otherwise(
+    level = F.when(d <= TINY, F.lit(-1)).otherwise(
         F.least(F.lit(60), F.floor(F.log2(d / TINY)).cast("int"))
     )
-    tagged = scored.join(best, "graph_id").withColumn("bucket", bucket)
-    hist = tagged.groupBy("graph_id", "bucket").agg(
-        F.count(F.lit(1)).alias("cnt"), F.min("dl").alias("mindl")
-    )
-    w = Window.partitionBy("graph_id").orderBy("bucket")
-    hist = hist.withColumn("cum", F.sum("cnt").over(w))
-    limits = hist.groupBy("graph_id").agg(
-        F.max(F.when(F.col("cum") <= SET_LIMIT, F.col("bucket"))).alias("top_bucket")
-    )
-    lb = hist.join(limits, "graph_id").groupBy("graph_id").agg(
-        F.first("top_bucket").alias("top_bucket"),
-        F.min(
-            F.when(F.col("top_bucket").isNull() | (F.col("bucket") > F.col("top_bucket")),
-                   F.col("mindl"))
-        ).alias("lb_out"),
+    cell = F.floor((F.col("m1") - F.col("low")) * CELLS / F.col("width")).cast("int")
+    tagged = scored.join(best, "graph_id").withColumn("bucket", level * CELLS + cell)
+    hist = tagged.groupBy("graph_id", "bucket").agg(F.count(F.lit(1)).alias("cnt"), F.min(key).alias("first"))
+    hist = hist.withColumn("cum", F.sum("cnt").over(Window.partitionBy("graph_id").orderBy("bucket")))
+    inside = F.col("cum") <= SET_LIMIT
+    lb = hist.groupBy("graph_id").agg(
+        F.max(F.when(inside, F.col("bucket"))).alias("top_bucket"),
+        F.min(F.when(~inside, F.col("first"))).alias("out"),
     )
     lb = maybe_broadcast(lb, n_graphs)
     core = tagged.join(lb, "graph_id").filter(
         (F.col("bucket") <= F.col("top_bucket"))
         | ((F.col("m1") == F.col("bk.m1")) & (F.col("m2") == F.col("bk.m2")))
     ).select("graph_id", "m1", "m2")
-    mods = core.select("graph_id", F.explode(F.array("m1", "m2")).alias("module")).distinct()
-    bound = n_graphs * 2 * SET_LIMIT
-    mods_b = maybe_broadcast(mods, bound)
-    pair_cols = [c for c in cands.columns]
-    inc = cands.join(mods_b.withColumnRenamed("module", "m1"), ["graph_id", "m1"]).select(
-        *pair_cols, F.col("m1").alias("module")
-    ).unionByName(
-        cands.join(mods_b.withColumnRenamed("module", "m2"), ["graph_id", "m2"]).select(
-            *pair_cols, F.col("m2").alias("module")
-        )
+    core = materialize(core)
+    bound = 2 * core.count()
+    ends = F.explode(F.array("m1", "m2")).alias("module")
+    inner = core.select("graph_id", ends).groupBy("graph_id", "module").agg(F.count(F.lit(1)).alias("inner"))
+    inner = maybe_broadcast(inner, bound)
+    degree = (
+        cands.select("graph_id", ends).join(inner, ["graph_id", "module"])
+        .groupBy("graph_id", "module").agg(F.count(F.lit(1)).alias("deg"), F.first("inner").alias("inner"))
     )
-    complete = inc.groupBy("graph_id", "module").agg(F.count(F.lit(1)).alias("deg")).filter(
-        F.col("deg") <= DEGREE_LIMIT
-    ).select("graph_id", "module")
-    complete_b = maybe_broadcast(complete, bound)
-    around = inc.join(complete_b, ["graph_id", "module"]).select(*pair_cols)
-    core_rows = cands.join(core, ["graph_id", "m1", "m2"])
-    pairs = around.unionByName(core_rows).dropDuplicates(["graph_id", "m1", "m2"])
-    flag = complete_b.select("graph_id", "module", F.lit(True).alias("c"))
-    pairs = (
-        pairs.join(flag.withColumnRenamed("module", "m1").withColumnRenamed("c", "c1"),
-                   ["graph_id", "m1"], "left")
-        .join(flag.withColumnRenamed("module", "m2").withColumnRenamed("c", "c2"),
-              ["graph_id", "m2"], "left")
-        .withColumn("c1", F.coalesce("c1", F.lit(False)))
-        .withColumn("c2", F.coalesce("c2", F.lit(False)))
+    complete = degree.filter((F.col("deg") <= DEGREE_LIMIT) | (F.col("deg") == F.col("inner")))
+    complete = maybe_broadcast(complete.select("graph_id", "module", F.lit(True).alias("c")), bound)
+    pairs = cands.join(
+        maybe_broadcast(core.withColumn("core", F.lit(True)), bound), ["graph_id", "m1", "m2"], "left"
     )
-    return pairs.join(lb.select("graph_id", "lb_out"), "graph_id").join(
-        best.select("graph_id", F.col("bk.m1").alias("b1"), F.col("bk.m2").alias("b2")), "graph_id"
+    for k in "12":
+        flag = complete.withColumnRenamed("module", f"m{k}").withColumnRenamed("c", f"c{k}")
+        pairs = pairs.join(flag, ["graph_id", f"m{k}"], "left")
+    pairs = pairs.withColumns({c: F.coalesce(c, F.lit(False)) for c in ("core", "c1", "c2")})
+    return (
+        pairs.filter("core or c1 or c2").drop("core")
+        .join(lb.select("graph_id", F.col("out.k").alias("out_k"), F.col("out.m1").alias("out_m1"),
+                        F.col("out.m2").alias("out_m2")), "graph_id")
+        .join(best.select("graph_id", F.col("bk.m1").alias("b1"), F.col("bk.m2").alias("b2")), "graph_id")
     )
 
 
-def _plogp(x):
-    x = np.asarray(x, dtype=float)
-    out = np.zeros_like(x)
-    pos = x > 0
-    out[pos] = x[pos] * np.log2(x[pos])
-    return out
-
-
-def _plogp1(x: float) -> float:
+def _plogp(x: float) -> float:
     return x * math.log2(x) if x > 0 else 0.0
 
 
-def replay(pdf: pd.DataFrame) -> pd.DataFrame:
+def replay(pdf: pd.DataFrame, certified: bool = True) -> pd.DataFrame:
     """Greedy merges on one graph's candidate set; see the module docstring."""
     g = pdf["graph_id"].iloc[0]
     g = g.item() if hasattr(g, "item") else g
     row0 = pdf.iloc[0]
     q_sum, cl, prob_sum = float(row0.q_sum), float(row0.codelength), float(row0.prob_sum)
     n_vert, tau, mods = float(row0.n_vertices), float(row0.tau), int(row0.modules)
-    lb = row0.lb_out
-    lb_key = round(float(lb), 12) if lb is not None and not pd.isna(lb) else math.inf
-    forced = (int(row0.b1), int(row0.b2))
+    outside = None if pd.isna(row0.out_k) else (float(row0.out_k), int(row0.out_m1), int(row0.out_m2))
 
-    stats: dict[int, list] = {}
+    stats: dict[int, tuple] = {}
+    flows: dict[int, dict[int, float]] = {}
     complete: set[int] = set()
-    pairs: dict[tuple[int, int], float] = {}
-    for r in pdf.itertuples(index=False):
-        pairs[(int(r.m1), int(r.m2))] = float(r.w1221)
-        stats.setdefault(int(r.m1), [int(r.n1), float(r.p1), float(r.w1), float(r.q1)])
-        stats.setdefault(int(r.m2), [int(r.n2), float(r.p2), float(r.w2), float(r.q2)])
-        if r.c1:
-            complete.add(int(r.m1))
-        if r.c2:
-            complete.add(int(r.m2))
+    columns = ["m1", "m2", "w1221", "n1", "p1", "w1", "q1", "n2", "p2", "w2", "q2", "c1", "c2"]
+    for m1, m2, w, n1, p1, w1, q1, n2, p2, w2, q2, c1, c2 in zip(*(pdf[c].tolist() for c in columns)):
+        stats[m1], stats[m2] = (n1, p1, w1, q1), (n2, p2, w2, q2)
+        flows.setdefault(m1, {})[m2] = w
+        flows.setdefault(m2, {})[m1] = w
+        complete.update(m for m, c in ((m1, c1), (m2, c2)) if c)
 
-    def qexit(n, p, w):
+    def merged(a, b):
+        (n1, p1, w1, _), (n2, p2, w2, _) = stats[a], stats[b]
+        n, p, w = n1 + n2, p1 + p2, w1 + w2 - flows[a][b]
         tele = tau * (n_vert - n) / (n_vert - 1) * p if n_vert > 1 else 0.0
-        return tele + (1 - tau) * w
+        return n, p, w, tele + (1 - tau) * w
 
-    def score(keys):
-        m1 = np.array([k[0] for k in keys])
-        m2 = np.array([k[1] for k in keys])
-        s1 = np.array([stats[k] for k in m1], dtype=float)
-        s2 = np.array([stats[k] for k in m2], dtype=float)
-        w1221 = np.array([pairs[k] for k in keys], dtype=float)
-        n12 = s1[:, 0] + s2[:, 0]
-        p12 = s1[:, 1] + s2[:, 1]
-        w12 = s1[:, 2] + s2[:, 2] - w1221
-        tele = tau * (n_vert - n12) / (n_vert - 1) * p12 if n_vert > 1 else 0.0 * p12
-        q12 = tele + (1 - tau) * w12
-        s = q_sum + q12 - s1[:, 3] - s2[:, 3]
-        reg = (
-            _plogp(s) - _plogp1(q_sum) - 2 * _plogp(q12) + 2 * _plogp(s1[:, 3])
-            + 2 * _plogp(s2[:, 3]) + _plogp(p12 + q12) - _plogp(s1[:, 1] + s1[:, 3])
-            - _plogp(s2[:, 1] + s2[:, 3])
-        )
-        dl = np.where((q12 > 0) & (s > 0), reg, -prob_sum - cl)
-        return m1, m2, dl
+    def delta(a, b):
+        (_, p1, _, q1), (_, p2, _, q2) = stats[a], stats[b]
+        _, p, _, q = merged(a, b)
+        s = q_sum + q - q1 - q2
+        if q <= 0 or s <= 0:
+            return -prob_sum - cl
+        return (_plogp(s) - _plogp(q_sum) - 2 * _plogp(q) + 2 * _plogp(q1) + 2 * _plogp(q2)
+                + _plogp(p + q) - _plogp(p1 + q1) - _plogp(p2 + q2))
 
-    out = []
-    parent: dict[int, int] = {}
-    seq = 0
-    while pairs:
-        if seq == 0:
-            pick = forced
-            if pick not in pairs:
-                break
-        else:
-            if mods <= 2:
-                break
-            keys = list(pairs.keys())
-            m1, m2, dl = score(keys)
-            rk = np.round(dl, 12)
-            order = np.lexsort((m2, m1, rk))
-            i = order[0]
-            if dl[i] > 0 or not rk[i] < lb_key:
-                break
-            pick = (int(m1[i]), int(m2[i]))
+    def entry(a, b):
+        a, b = min(a, b), max(a, b)
+        return round(delta(a, b), 12), a, b
+
+    def known(a, b):
+        return certified or a in complete or b in complete
+
+    # Keys in the heap are never above the present ones: a pair's dL only rises until
+    # one of its modules merges, and then the pair gets a new entry.
+    heap = [entry(a, b) for a in flows for b in flows[a] if a < b and known(a, b)]
+    heapq.heapify(heap)
+    out, parent, seq = [], {}, 0
+    pick = (int(row0.b1), int(row0.b2))
+    while pick:
         a, b = pick
-        _, _, dl_arr = score([pick])
-        d = float(dl_arr[0])
-        sa, sb = stats[a], stats[b]
-        w1221 = pairs[pick]
-        n12, p12, w12 = sa[0] + sb[0], sa[1] + sb[1], sa[2] + sb[2] - w1221
-        q12 = qexit(n12, p12, w12)
-        q_sum += q12 - sa[3] - sb[3]
+        d, new = delta(a, b), merged(a, b)
+        q_sum += new[3] - stats[a][3] - stats[b][3]
         cl += d
         mods -= 1
         seq += 1
         out.append((g, "merge", seq, a, b, d, cl, None, None, None, None, None))
-        stats[a] = [n12, p12, w12, q12]
+        stats[a] = new
         parent[b] = a
-        del pairs[pick]
-        moved = [k for k in pairs if b in k]
-        for k in moved:
-            w = pairs.pop(k)
-            other = k[0] if k[1] == b else k[1]
-            nk = (min(other, a), max(other, a))
-            pairs[nk] = pairs.get(nk, 0.0) + w
-        del stats[b]
-        if a not in complete or b not in complete:
-            break
+        del stats[b], flows[a][b]
+        for other, w in flows.pop(b).items():
+            if other != a:
+                del flows[other][b]
+                flows[a][other] = flows[other][a] = flows[a].get(other, 0.0) + w
+        if not (a in complete and b in complete):
+            if certified:
+                break
+            complete.discard(a)
+        if mods == 2:
+            # The last two modules may collapse into one, which can lower their pair's dL.
+            heap = []
+        for other in flows[a]:
+            if known(a, other):
+                heapq.heappush(heap, entry(a, other))
+        pick = None
+        while heap and pick is None:
+            key = heapq.heappop(heap)
+            _, a, b = key
+            if b not in flows.get(a, ()) or not known(a, b):
+                continue
+            now = entry(a, b)
+            if now > key:
+                heapq.heappush(heap, now)
+            elif delta(a, b) > 0 or (certified and outside is not None and now >= outside):
+                break
+            else:
+                pick = (a, b)
 
     def root(m):
         while m in parent:
@@ -217,23 +198,26 @@ def replay(pdf: pd.DataFrame) -> pd.DataFrame:
 
     for old in parent:
         out.append((g, "map", None, root(old), None, None, None, old, None, None, None, None))
-    for m in {root(r[3]) for r in out if r[1] == "merge"}:
+    for m in {root(old) for old in parent}:
         n, p, w, q = stats[m]
         out.append((g, "stat", None, None, None, None, None, m, int(n), p, w, q))
-    if out:
-        out.append((g, "state", seq, None, None, None, cl, None, mods, q_sum, None, None))
+    out.append((g, "state", seq, None, None, None, cl, None, mods, q_sum, None, None))
     return pd.DataFrame(out, columns=SIM_COLUMNS)
 
 
-def run_replay(sets: DataFrame) -> DataFrame:
+def run_replay(sets: DataFrame, certified: bool = True) -> DataFrame:
     """Replay per graph on its bounded set. The replay function travels with the
-    task (pickled by value), so executors need only pandas and numpy."""
+    task (pickled by value), so executors need only pandas."""
     from pyspark import cloudpickle
     import sys
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     key_type = sets.schema["graph_id"].dataType.simpleString()
-    return sets.groupBy("graph_id").applyInPandas(replay, f"graph_id {key_type}, {SIM_FIELDS}")
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        return replay(pdf, certified)
+
+    return sets.groupBy("graph_id").applyInPandas(run, f"graph_id {key_type}, {SIM_FIELDS}")
 
 
 def apply_renames(cands: DataFrame, mapping: DataFrame, new_stats: DataFrame, bound: int) -> DataFrame:

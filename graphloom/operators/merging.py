@@ -8,22 +8,23 @@ Loop state, kept as DataFrames:
 * graph state – one row per graph: vertex count, tau, prob_sum, q_sum, the
   code length, the summed module terms, module count, merges and an active flag.
 
-``exact`` mode merges, per graph and round, the single pair with the smallest
-code-length change (ordered by dL rounded to 12 decimals, then m1, m2) while
-it is <= 0. ``mutual`` mode merges every pair that is the best choice of both
-of its modules; the exact code length after the round is recomputed from the
-merged modules and, if it rose, the graph applies only its single best pair
-in that round instead. Only candidate rows that touch a merged module are
-re-aggregated; the rest pass through. Graphs stop independently; their rows
-leave the candidate table.
-
-Every ``checkpoint_every`` rounds the state is written as tables below
-``state_dir`` and read back, which cuts the lineage and lets a stopped run
-resume from the last committed round with the same results.
+``exact`` mode gives the result of merging, per graph, the single pair with the
+smallest code-length change at a time (ordered by dL rounded to 12 decimals, then
+m1, m2) while it is <= 0; a round applies as many of these merges as are proven to
+come next. ``batch`` mode applies greedy merges within a bounded set of pairs per
+graph without that proof, so it needs fewer rounds. ``mutual`` mode merges every
+pair that is the best choice of both of its modules; if all of them together would
+raise the code length, it merges those with the largest gain only. Once such rounds
+merge few modules (a hub takes one neighbour a round), it goes on as ``batch``.
+Graphs stop independently; the rows of a finished graph leave the candidate table.
+
+Every round is written as tables below ``state_dir`` and read back, which cuts the
+lineage and lets a stopped run resume from the last committed round.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -31,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graphloom.functions.formulas import module_term, plogp
-from graphloom.operators import certified
+from graphloom.operators import certified as certified_sets
 from graphloom.operators.mapeq import best_key, with_delta
 from graphloom.session import cut_lineage, materialize, maybe_broadcast, scratch_path
 
@@ -43,6 +44,9 @@ STATE_COLUMNS = [
 ]
 TRACE_COLUMNS = ["graph_id", "round", "m1", "m2", "dl", "codelength"]
 
+# ``mutual`` mode goes on as ``batch`` once a round merges a smaller share of the modules.
+MUTUAL_SHARE = 0.1
+
 
 @dataclass
 class MergeResult:
@@ -60,44 +64,6 @@ def initial_state(codelengths: DataFrame, params: DataFrame) -> DataFrame:
     )
 
 
-def _merged_stats(best: DataFrame) -> DataFrame:
-    return best.select(
-        "graph_id", F.col("m1").alias("a"), F.col("m2").alias("b"),
-        (F.col("n1") + F.col("n2")).alias("n12"),
-        (F.col("p1") + F.col("p2")).alias("p12"),
-        (F.col("w1") + F.col("w2") - F.col("w1221")).alias("w12"),
-        F.col("q12").alias("q12_m"),
-        (F.col("q12") - F.col("q1") - F.col("q2")).alias("dq"),
-        "dl",
-    )
-
-
-def _apply_one(cands: DataFrame, merged: DataFrame, n_graphs: int) -> DataFrame:
-    """Candidates after merging b into a (one pair per graph); graphs not in ``merged`` leave."""
-    c = cands.join(maybe_broadcast(merged.drop("dl", "dq"), n_graphs), "graph_id")
-    t1 = F.col("m1").isin(F.col("a"), F.col("b"))
-    t2 = F.col("m2").isin(F.col("a"), F.col("b"))
-    same = t1 & t2
-    untouched = c.filter(~t1 & ~t2).select(*CAND_COLUMNS)
-    touched = c.filter((t1 | t2) & ~same)
-    other = F.when(t1, F.col("m2")).otherwise(F.col("m1"))
-    o = {s: F.when(t1, F.col(f"{s}2")).otherwise(F.col(f"{s}1")) for s in "npwq"}
-    mstat = {"n": F.col("n12"), "p": F.col("p12"), "w": F.col("w12"), "q": F.col("q12_new")}
-    first_is_other = other < F.col("a")
-    renamed = touched.withColumn("q12_new", F.col("q12_m")).select(
-        "graph_id",
-        F.least(other, F.col("a")).alias("m1"),
-        F.greatest(other, F.col("a")).alias("m2"),
-        "w1221",
-        *[F.when(first_is_other, o[s]).otherwise(mstat[s]).alias(f"{s}1") for s in "npwq"],
-        *[F.when(first_is_other, mstat[s]).otherwise(o[s]).alias(f"{s}2") for s in "npwq"],
-    )
-    regrouped = renamed.groupBy("graph_id", "m1", "m2").agg(
-        F.sum("w1221").alias("w1221"), *[F.any_value(s).alias(s) for s in STATS]
-    )
-    return untouched.unionByName(regrouped)
-
-
 def _apply_many(cands: DataFrame, merges: DataFrame) -> DataFrame:
     """Candidates after merging disjoint pairs (b into a) of any number per graph."""
     mapping = merges.select(
@@ -129,38 +95,39 @@ def _apply_many(cands: DataFrame, merges: DataFrame) -> DataFrame:
 
 
 class _StateStore:
-    """Loop state as tables under one folder; every round is committed, so a
-    stopped run resumes from the last committed round with the same results."""
+    """Loop state as tables under one folder. Each attempt at a round writes a folder of
+    its own, and the commit names it, so what a stopped run left behind is never read."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.folders = self._committed()
 
-    def last_round(self) -> int | None:
+    def _committed(self) -> list[str]:
         try:
-            rows = self.spark.read.parquet(f"{self.path}/commits").agg(F.max("round")).collect()
+            rows = self.spark.read.parquet(f"{self.path}/commits").select("round", "folder").collect()
         except AnalysisException:
-            return None
-        return rows[0][0]
+            return []
+        return [r.folder for r in sorted(rows, key=lambda r: r["round"])]
 
-    def save(self, rnd: int, cands: DataFrame, state: DataFrame, trace: DataFrame) -> tuple:
-        base = f"{self.path}/r{rnd:08d}"
+    def save(self, cands: DataFrame, state: DataFrame, trace: DataFrame) -> tuple:
+        folder = f"r{len(self.folders):08d}-{uuid.uuid4().hex}"
+        base = f"{self.path}/{folder}"
         cands.write.parquet(f"{base}/candidates")
         state.write.parquet(f"{base}/state")
-        trace.write.parquet(f"{self.path}/trace/c={rnd:08d}")
-        self.spark.range(1).select(F.lit(rnd).alias("round")).write.parquet(
-            f"{self.path}/commits/c={rnd:08d}"
-        )
-        return self.load(rnd)
-
-    def load(self, rnd: int) -> tuple:
-        base = f"{self.path}/r{rnd:08d}"
+        trace.write.parquet(f"{base}/trace")
+        commit = self.spark.range(1).select(F.lit(len(self.folders)).alias("round"), F.lit(folder).alias("folder"))
+        commit.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
+        self.folders.append(folder)
+        return self.load()
+
+    def load(self) -> tuple:
+        base = f"{self.path}/{self.folders[-1]}"
         return (self.spark.read.parquet(f"{base}/candidates"),
                 self.spark.read.parquet(f"{base}/state"))
 
-    def trace(self, rnd: int) -> DataFrame:
-        # Trace parts of a round whose commit was not written are ignored.
-        return self.spark.read.parquet(f"{self.path}/trace").filter(F.col("c") <= rnd).drop("c")
+    def trace(self) -> DataFrame:
+        return self.spark.read.parquet(*(f"{self.path}/{f}/trace" for f in self.folders))
 
 
 def greedy_merge(
@@ -179,20 +146,16 @@ def greedy_merge(
     spark = cands.sparkSession
     store = _StateStore(spark, state_dir or scratch_path(spark, "merge-state"))
     n_graphs = state.count()
-    done_round = store.last_round()
-    if done_round is None:
+    if not store.folders:
         start_trace = state.filter("active").select(
             "graph_id", F.lit(0).alias("round"), F.lit(None).cast("bigint").alias("m1"),
             F.lit(None).cast("bigint").alias("m2"), F.lit(None).cast("double").alias("dl"),
             "codelength",
         )
-        cands, state = store.save(0, cands.select(*CAND_COLUMNS), state.select(*STATE_COLUMNS),
-                                  start_trace)
-        rnd = 0
+        cands, state = store.save(cands.select(*CAND_COLUMNS), state.select(*STATE_COLUMNS), start_trace)
     else:
-        cands, state = store.load(done_round)
-        rnd = done_round
-    while max_rounds is None or rnd < max_rounds:
+        cands, state = store.load()
+    while max_rounds is None or len(store.folders) <= max_rounds:
         live = maybe_broadcast(
             state.filter("active").select(
                 "graph_id", "q_sum", "codelength", "prob_sum", "n_vertices", "tau",
@@ -200,46 +163,49 @@ def greedy_merge(
             ),
             n_graphs,
         )
-        scored = with_delta(cands, live)
-        if mode == "exact":
-            step = _exact_round(scored, cands, state, live, n_graphs)
+        scored = materialize(with_delta(cands, live))
+        if mode == "mutual":
+            step = _mutual_round(scored, cands, state)
         else:
-            step = _mutual_round(scored, cands, state, live, n_graphs)
+            step = _set_round(scored, cands, state, live, n_graphs, certified=mode == "exact")
+        scored.unpersist()
         if step is None:
             break
         new_cands, new_state, trace_rows, held = step
-        rnd += 1
-        cands, state = store.save(rnd, new_cands, new_state, trace_rows)
+        before = state.filter("active").agg(F.sum("modules")).first()[0]
+        cands, state = store.save(new_cands, new_state, trace_rows)
+        if mode == "mutual" and held.count() < MUTUAL_SHARE * before:
+            mode = "batch"
         held.unpersist()
-    final_round = store.last_round()
-    trace = store.trace(final_round).select(*TRACE_COLUMNS)
+    trace = store.trace().select(*TRACE_COLUMNS)
     merges = trace.filter(F.col("round") > 0).select("graph_id", "m1", "m2")
     return MergeResult(trace=trace, merges=merges, state=state)
 
 
-def _exact_round(scored, cands, state, live, n_graphs):
-    """Certified multi-merge round (see ``certified``); None when no graph can merge."""
-    sets = certified.candidate_sets(scored, cands, n_graphs).join(live, "graph_id")
-    sim = materialize(certified.run_replay(sets))
-    if sim.filter(F.col("kind") == "merge").limit(1).count() == 0:
+def _set_round(scored, cands, state, live, n_graphs, certified):
+    """Greedy merges within bounded sets (see ``certified``); None when no graph can merge."""
+    sets = certified_sets.candidate_sets(scored, cands, n_graphs).join(live, "graph_id")
+    sim = materialize(certified_sets.run_replay(sets, certified))
+    bound = sim.count()
+    if not bound:
         sim.unpersist()
         return None
-    bound = n_graphs * 4 * certified.SET_LIMIT
     mapping = sim.filter(F.col("kind") == "map").select(
         "graph_id", F.col("module").alias("old"), F.col("a").alias("new")
     )
     new_stats = sim.filter(F.col("kind") == "stat").select("graph_id", "module", "n", "p", "w", "q")
-    new_cands = certified.apply_renames(cands, mapping, new_stats, bound)
+    ends = sim.filter(F.col("kind") == "state").select(
+        "graph_id", F.col("seq").alias("k"), F.col("cl").alias("new_cl"),
+        F.col("n").alias("new_modules"), F.col("p").alias("new_q_sum"),
+    )
+    going = cands.join(maybe_broadcast(ends.select("graph_id"), n_graphs), "graph_id", "left_semi")
+    new_cands = certified_sets.apply_renames(going, mapping, new_stats, bound)
     trace_rows = sim.filter(F.col("kind") == "merge").join(
         state.select("graph_id", F.col("merges").alias("before")), "graph_id"
     ).select(
         "graph_id", (F.col("before") + F.col("seq")).cast("int").alias("round"),
         F.col("a").alias("m1"), F.col("b").alias("m2"), "dl", F.col("cl").alias("codelength"),
     )
-    ends = sim.filter(F.col("kind") == "state").select(
-        "graph_id", F.col("seq").alias("k"), F.col("cl").alias("new_cl"),
-        F.col("n").alias("new_modules"), F.col("p").alias("new_q_sum"),
-    )
     new_state = state.join(ends, "graph_id", "left").select(
         "graph_id", "n_vertices", "tau", "prob_sum",
         F.coalesce("new_q_sum", "q_sum").alias("q_sum"),
@@ -252,21 +218,14 @@ def _exact_round(scored, cands, state, live, n_graphs):
     return new_cands, new_state, trace_rows, sim
 
 
-def _mutual_round(scored, cands, state, live, n_graphs):
-    """Mutual-best round; None when no graph can merge."""
-    single = (
-        scored.groupBy("graph_id")
-        .agg(F.min_by(F.struct(*CAND_COLUMNS[1:], "dl", "q12"), best_key()).alias("b"))
-        .select("graph_id", "b.*")
-        .filter(F.col("dl") <= 0)
-    )
-    chosen, change = _mutual_choice(scored, single, live)
-    chosen = materialize(chosen)
-    if chosen.limit(1).count() == 0:
+def _mutual_round(scored, cands, state):
+    """Merges of mutual best pairs; None when no graph can merge."""
+    chosen = materialize(_mutual_choice(scored))
+    if chosen.count() == 0:
         chosen.unpersist()
         return None
-    new_cands = _apply_many(cands, chosen)
-    new_state = _next_state(state, change, terms_change=True)
+    going = cands.join(chosen.select("graph_id").distinct(), "graph_id", "left_semi")
+    new_cands = _apply_many(going, chosen)
     # Merges of one round are numbered by pair; the code length after each is
     # that of the whole round, since they apply together.
     trace_rows = chosen.join(
@@ -278,93 +237,72 @@ def _mutual_round(scored, cands, state, live, n_graphs):
         F.col("a").alias("m1"), F.col("b").alias("m2"), "dl",
         F.col("new_cl").alias("codelength"),
     )
-    return new_cands, new_state, trace_rows, chosen
+    return new_cands, _next_state(state, chosen), trace_rows, chosen
 
 
-def _next_state(state: DataFrame, change: DataFrame, terms_change) -> DataFrame:
-    """Graph state after a round; ``change`` has graph_id, k (merges), dq, dl and optionally dterms."""
-    agg = change.groupBy("graph_id").agg(
-        F.sum("k").alias("k"), F.sum("dq").alias("dq"), F.sum("dl").alias("dl_sum"),
-        *([F.sum("dterms").alias("dterms"), F.first("new_cl").alias("new_cl")] if terms_change else []),
+def _next_state(state: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Graph state after a round of mutual merges."""
+    agg = chosen.groupBy("graph_id").agg(
+        F.count(F.lit(1)).alias("k"), F.sum("dq").alias("dq"), F.sum("dterms").alias("dterms"),
+        F.first("new_cl").alias("new_cl"),
     )
-    s = state.join(agg, "graph_id", "left")
-    merged = F.col("k").isNotNull()
-    if terms_change:
-        new_cl = F.col("new_cl")
-        new_terms = F.col("terms") + F.coalesce(F.col("dterms"), F.lit(0.0))
-    else:
-        new_cl = F.col("codelength") + F.col("dl_sum")
-        new_terms = F.col("terms")
-    return s.select(
+    k = F.coalesce("k", F.lit(0))
+    return state.join(agg, "graph_id", "left").select(
         "graph_id", "n_vertices", "tau", "prob_sum",
-        F.when(merged, F.col("q_sum") + F.col("dq")).otherwise(F.col("q_sum")).alias("q_sum"),
-        F.when(merged, new_cl).otherwise(F.col("codelength")).alias("codelength"),
-        F.when(merged, new_terms).otherwise(F.col("terms")).alias("terms"),
-        (F.col("modules") - F.coalesce(F.col("k"), F.lit(0))).alias("modules"),
-        (F.col("merges") + F.coalesce(F.col("k"), F.lit(0))).cast("int").alias("merges"),
-        (F.col("active") & merged).alias("active"),
+        (F.col("q_sum") + F.coalesce("dq", F.lit(0.0))).alias("q_sum"),
+        F.coalesce("new_cl", "codelength").alias("codelength"),
+        (F.col("terms") + F.coalesce("dterms", F.lit(0.0))).alias("terms"),
+        (F.col("modules") - k).alias("modules"),
+        (F.col("merges") + k).cast("int").alias("merges"),
+        (F.col("active") & F.col("k").isNotNull()).alias("active"),
     )
 
 
-def _mutual_choice(
-    scored: DataFrame, single: DataFrame, live: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Pairs that are the best choice of both ends; falls back to the single best per graph
-    when the exact code length after the round would rise."""
+def _mutual_choice(scored: DataFrame) -> DataFrame:
+    """Pairs with dL <= 0 that are the best choice of both ends.
+
+    They are ranked by gain in classes: the best pair of the graph, then by halved gain
+    and, within it, by a hash. A graph takes as many classes as leave its code length no
+    higher than before; the first one always does.
+    """
     neg = scored.filter(F.col("dl") <= 0).withColumn("key", best_key())
     ends = neg.select("graph_id", F.explode(F.array("m1", "m2")).alias("module"), "key")
     best_end = ends.groupBy("graph_id", "module").agg(F.min("key").alias("key"))
     both = (
-        best_end.filter(F.col("module") == F.col("key.m1")).select("graph_id", "key")
-        .join(best_end.filter(F.col("module") == F.col("key.m2")).select("graph_id", "key"),
-              ["graph_id", "key"])
+        best_end.groupBy("graph_id", "key").agg(F.count(F.lit(1)).alias("ends")).filter("ends = 2")
         .select("graph_id", F.col("key.m1").alias("m1"), F.col("key.m2").alias("m2"))
     )
-    picked = neg.join(both, ["graph_id", "m1", "m2"])
-
-    def effect(df: DataFrame) -> DataFrame:
-        p12 = F.col("p1") + F.col("p2")
-        return df.select(
-            "graph_id", "m1", "m2", "dl", "q12", "n1", "n2", "p1", "p2", "w1", "w2", "w1221",
-            (F.col("q12") - F.col("q1") - F.col("q2")).alias("dq"),
-            (module_term(p12, F.col("q12")) - module_term(F.col("p1"), F.col("q1"))
-             - module_term(F.col("p2"), F.col("q2"))).alias("dterms"),
-            "q_sum", "terms", "modules", "prob_sum", "codelength",
-        )
-
-    batch = effect(picked)
-    totals = batch.groupBy("graph_id").agg(
+    top = best_end.groupBy("graph_id").agg(F.min("key").alias("top"))
+    p12 = F.col("p1") + F.col("p2")
+    halvings = F.when(F.col("dl") < 0, F.floor(F.log2(F.col("top.k") / F.col("dl")))).otherwise(60)
+    rank = F.greatest(F.lit(0), F.least(F.lit(60), halvings)) * 64 + F.pmod(F.xxhash64("m1", "m2"), F.lit(64))
+    picked = neg.join(both, ["graph_id", "m1", "m2"]).join(top, "graph_id").select(
+        "graph_id", F.col("m1").alias("a"), F.col("m2").alias("b"),
+        (F.col("n1") + F.col("n2")).alias("n12"), p12.alias("p12"),
+        (F.col("w1") + F.col("w2") - F.col("w1221")).alias("w12"), F.col("q12").alias("q12_m"), "dl",
+        (F.col("q12") - F.col("q1") - F.col("q2")).alias("dq"),
+        (module_term(p12, F.col("q12")) - module_term(F.col("p1"), F.col("q1"))
+         - module_term(F.col("p2"), F.col("q2"))).alias("dterms"),
+        F.when(F.col("key") == F.col("top"), F.lit(-1)).otherwise(F.coalesce(rank, F.lit(60 * 64))).alias("class"),
+        "q_sum", "terms", "modules", "prob_sum", "codelength",
+    )
+    classes = picked.groupBy("graph_id", "class").agg(
         F.count(F.lit(1)).alias("k"), F.sum("dq").alias("dq"), F.sum("dterms").alias("dterms"),
-        F.first("q_sum").alias("q_sum"), F.first("terms").alias("terms"),
-        F.first("modules").alias("modules"), F.first("prob_sum").alias("prob_sum"),
-        F.first("codelength").alias("codelength"),
+        *(F.first(c).alias(c) for c in ("q_sum", "terms", "modules", "prob_sum", "codelength")),
     )
-    after = F.when(F.col("modules") - F.col("k") == 1, -F.col("prob_sum")).otherwise(
-        F.col("terms") + F.col("dterms") + plogp(F.col("q_sum") + F.col("dq")) - F.col("prob_sum")
+    so_far = Window.partitionBy("graph_id").orderBy("class")
+    k, dq, dterms = (F.sum(c).over(so_far) for c in ("k", "dq", "dterms"))
+    after = F.when(F.col("modules") - k == 1, -F.col("prob_sum")).otherwise(
+        F.col("terms") + dterms + plogp(F.col("q_sum") + dq) - F.col("prob_sum")
     )
-    verdict = totals.select("graph_id", after.alias("new_cl"),
-                            (after <= F.col("codelength")).alias("keep"))
-    kept = batch.join(verdict.filter("keep"), "graph_id")
-    fallback_graphs = verdict.filter(~F.col("keep")).select("graph_id")
-    single_rows = effect(
-        single.join(fallback_graphs, "graph_id").join(live, "graph_id")
-    ).withColumn("new_cl", F.col("codelength") + F.col("dl"))
-    # graphs with candidates of dL <= 0 but no mutual pair also take their single best
-    no_batch = single.join(verdict.select("graph_id"), "graph_id", "left_anti")
-    single_rows = single_rows.unionByName(
-        effect(no_batch.join(live, "graph_id")).withColumn(
-            "new_cl", F.col("codelength") + F.col("dl")
-        )
+    last = (
+        classes.select("graph_id", "class", "codelength", after.alias("new_cl"))
+        .filter((F.col("new_cl") <= F.col("codelength")) | (F.col("class") == -1))
+        .groupBy("graph_id").agg(F.max(F.struct("class", "new_cl")).alias("last"))
     )
-    rows = kept.select(single_rows.columns).unionByName(single_rows)
-    chosen = rows.select(
-        "graph_id", F.col("m1").alias("a"), F.col("m2").alias("b"),
-        (F.col("n1") + F.col("n2")).alias("n12"), (F.col("p1") + F.col("p2")).alias("p12"),
-        (F.col("w1") + F.col("w2") - F.col("w1221")).alias("w12"),
-        F.col("q12").alias("q12_m"), "dl", "dq", "dterms", "new_cl",
+    return picked.join(last, "graph_id").filter(F.col("class") <= F.col("last.class")).select(
+        "graph_id", "a", "b", "n12", "p12", "w12", "q12_m", "dl", "dq", "dterms", F.col("last.new_cl").alias("new_cl")
     )
-    change = chosen.select("graph_id", F.lit(1).alias("k"), "dq", "dl", "dterms", "new_cl")
-    return chosen, change
 
 
 def resolve_membership(vertices: DataFrame, merges: DataFrame) -> DataFrame:

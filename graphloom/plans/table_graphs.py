@@ -493,8 +493,8 @@ def _batch_membership(spark, base_dir, mode):
 
 
 def mapeq_batch_merge(spark, base_dir):
-    """Clustering with many disjoint merges per round (mutual best pairs, never raising L)."""
-    return _batch_membership(spark, base_dir, "mutual")
+    """Clustering with many greedy merges per round, in bounded sets of pairs; none raises the code length."""
+    return _batch_membership(spark, base_dir, "batch")
 
 
 def mapeq_mutual_merge(spark, base_dir):
