@@ -6,9 +6,10 @@ where P are transition probabilities, D is the rate held by dangling
 vertices and N the vertex count of the graph. All graphs advance in the same
 Spark job; a graph stops advancing once its stop rule holds, and its rates are
 carried unchanged from then on. Each step is one join of the transition table
-with the rate vector and one partial aggregation by target; the dangling mass
-and the per-graph change are small per-graph aggregates joined back by
-broadcast (one row per graph, bounded by the number of graphs).
+with the rate vector and one partial aggregation by target. The rate vector
+carries its graph's parameters and the previous rates, so that one aggregate of
+it gives both the dangling mass and whether the graph has stopped; that table
+has one row per graph and is joined back by broadcast.
 """
 
 from __future__ import annotations
@@ -16,43 +17,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphloom.session import cut_lineage, materialize, maybe_broadcast
+from graphloom.session import cut_lineage, maybe_broadcast
 
-CHECKPOINT_EVERY = 4
+CHECK_EVERY = 4
 
 
-def _step(x: DataFrame, transitions: DataFrame, state: DataFrame, n_graphs: int) -> DataFrame:
-    """One walk step for active graphs; adds ``prev`` = the rate before the step."""
-    active = maybe_broadcast(state.filter("active").select("graph_id"), n_graphs)
-    live_t = transitions.join(active, "graph_id", "left_semi")
+def _graph_totals(x: DataFrame, done) -> DataFrame:
+    """graph_id, dmass (rate held by dangling vertices), done (stop rule holds)."""
+    change = F.col("rank") - F.col("prev")
+    return x.groupBy("graph_id", "n", "tau", "err_factor").agg(
+        F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dmass"),
+        F.sqrt(F.sum(change * change)).alias("dist"),
+        F.sum(F.abs(change)).alias("l1"),
+    ).select("graph_id", "dmass", F.coalesce(done, F.lit(False)).alias("done"))
+
+
+def _step(x: DataFrame, transitions: DataFrame, totals: DataFrame) -> DataFrame:
+    """The rate vector after one step of the graphs that still advance."""
+    active = totals.filter(~F.col("done")).select("graph_id")
     inflow = (
-        live_t.join(
-            x.select("graph_id", F.col("node_id").alias("src"), "rank"), ["graph_id", "src"]
-        )
+        transitions.join(active, "graph_id", "left_semi")
+        .join(x.select("graph_id", F.col("node_id").alias("src"), "rank"), ["graph_id", "src"])
         .groupBy("graph_id", F.col("dst").alias("node_id"))
         .agg(F.sum(F.col("rank") * F.col("prob")).alias("inflow"))
     )
-    dmass = (
-        x.filter("dangling").groupBy("graph_id").agg(F.sum("rank").alias("dmass"))
-    )
-    g = maybe_broadcast(
-        state.join(dmass, "graph_id", "left").select(
-            "graph_id", "n", "tau", "active", F.coalesce("dmass", F.lit(0.0)).alias("dmass")
-        ),
-        n_graphs,
-    )
     stepped = F.col("tau") / F.col("n") + (1 - F.col("tau")) * (
         F.coalesce(F.col("inflow"), F.lit(0.0)) + F.col("dmass") / F.col("n")
     )
     return (
         x.join(inflow, ["graph_id", "node_id"], "left")
-        .join(g, "graph_id")
+        .join(totals, "graph_id")
         .select(
-            "graph_id",
-            "node_id",
-            "dangling",
-            F.when(F.col("active"), stepped).otherwise(F.col("rank")).alias("rank"),
+            "graph_id", "node_id", "dangling", "n", "tau", "err_factor",
+            F.when(F.col("done"), F.col("rank")).otherwise(stepped).alias("rank"),
             F.col("rank").alias("prev"),
+            (F.col("iterations") + F.when(F.col("done"), 0).otherwise(1)).alias("iterations"),
         )
     )
 
@@ -75,47 +74,32 @@ def random_walk(
     first step whose Euclidean change is below 1/(N * err_factor), at most
     ``max_steps``; ``stop='l1_bound'`` stops when the proven L1 distance to
     the fixed point, (1 - tau)/tau times the L1 change of the last step, is
-    below ``l1_tolerance``.
+    below ``l1_tolerance``, and raises an error if ``max_steps`` don't suffice.
 
     Returns graph_id, node_id, rank, iterations.
     """
     n_graphs = params.count()
     x = cut_lineage(
-        vertices.join(maybe_broadcast(params.select("graph_id", "n"), n_graphs), "graph_id")
-        .select("graph_id", "node_id", "dangling", (1.0 / F.col("n")).alias("rank"))
-    )
-    transitions = cut_lineage(transitions.select("graph_id", "src", "dst", "prob"))
-    state = cut_lineage(
-        params.select(
-            "graph_id", "n", "tau", "err_factor",
-            F.lit(True).alias("active"), F.lit(0).alias("iterations"),
+        vertices.join(maybe_broadcast(params.select("graph_id", "n", "tau", "err_factor"), n_graphs), "graph_id")
+        .select(
+            "graph_id", "node_id", "dangling", "n", "tau", "err_factor", (1.0 / F.col("n")).alias("rank"),
+            F.lit(None).cast("double").alias("prev"), F.lit(0).alias("iterations"),
         )
     )
+    transitions = cut_lineage(transitions.select("graph_id", "src", "dst", "prob"))
+    if steps is not None:
+        done = F.lit(False)
+    elif stop == "distance":
+        done = F.col("dist") < 1.0 / (F.col("n") * F.col("err_factor"))
+    else:
+        done = (1 - F.col("tau")) / F.col("tau") * F.col("l1") <= l1_tolerance
     limit = steps if steps is not None else max_steps
-    # One job per step (the new rates); the per-graph stop state is derived lazily
-    # and, with the rates, cut from the lineage every CHECKPOINT_EVERY steps.
     for k in range(1, limit + 1):
-        new_x = cut_lineage(_step(x, transitions, state, n_graphs))
-        change = new_x.groupBy("graph_id").agg(
-            F.sqrt(F.sum((F.col("rank") - F.col("prev")) ** 2)).alias("dist"),
-            F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("l1"),
-        )
-        if steps is not None:
-            done = F.lit(False)
-        elif stop == "distance":
-            done = F.col("dist") < 1.0 / (F.col("n") * F.col("err_factor"))
-        else:
-            done = (1 - F.col("tau")) / F.col("tau") * F.col("l1") <= l1_tolerance
-        state = state.join(change, "graph_id", "left").select(
-            "graph_id", "n", "tau", "err_factor",
-            (F.col("active") & ~done).alias("active"),
-            (F.col("iterations") + F.when(F.col("active"), 1).otherwise(0)).alias("iterations"),
-        )
-        x = new_x.drop("prev")
-        if k % CHECKPOINT_EVERY == 0 or k == limit:
-            state = cut_lineage(state)
-            if steps is None and state.filter("active").limit(1).count() == 0:
+        x = cut_lineage(_step(x, transitions, maybe_broadcast(_graph_totals(x, done), n_graphs)))
+        if steps is None and (k % CHECK_EVERY == 0 or k == limit):
+            going = _graph_totals(x, done).filter(~F.col("done")).count()
+            if not going:
                 break
-    return x.join(maybe_broadcast(state.select("graph_id", "iterations"), n_graphs), "graph_id").select(
-        "graph_id", "node_id", "rank", F.col("iterations").cast("int").alias("iterations")
-    )
+            if k == limit and stop == "l1_bound":
+                raise ArithmeticError(f"{going} graphs are not within {l1_tolerance} of their rates after {k} steps")
+    return x.select("graph_id", "node_id", "rank", F.col("iterations").cast("int").alias("iterations"))

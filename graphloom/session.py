@@ -66,8 +66,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     path = scratch_path(spark, "state")
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def advance(df: DataFrame, step: int, every: int) -> DataFrame:
-    """Materialize a loop state; every ``every`` steps also cut its lineage."""
-    return cut_lineage(df) if step % every == 0 else materialize(df)
