@@ -92,7 +92,7 @@ def graph_vertices(nodes: DataFrame, valid: DataFrame) -> DataFrame:
         F.min_by(
             "name",
             F.struct(
-                (-F.unix_micros(F.col("added_at").cast("timestamp"))).alias("k1"),
+                F.expr("timestamp_ntz'1970-01-01 00:00:00' - added_at").alias("k1"),
                 F.col("name").isNull().alias("k2"),
                 F.col("name").alias("k3"),
             ),

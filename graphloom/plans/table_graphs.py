@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from graphloom.operators import cleaning, labels, mapeq, merging, quality, walk
 from graphloom.sources.tables import read_table
+from graphloom.sources.writers import community_documents, membership_lines, write_documents, write_lines, write_table
 from graphloom.session import materialize
 
 
@@ -212,9 +213,12 @@ def valid_links(spark, base_dir):
     return TableGraphs(spark, base_dir).valid_links
 
 
-def quarantined_links(spark, base_dir):
-    """Invalid edge rows with their reason."""
-    return TableGraphs(spark, base_dir).quarantined_links
+def quarantined_links(spark, base_dir, out_dir: str | None = None):
+    """Invalid edge rows with their reason; also written to ``out_dir`` if given."""
+    bad = TableGraphs(spark, base_dir).quarantined_links
+    if out_dir:
+        write_table(bad, out_dir)
+    return bad
 
 
 def merged_edges(spark, base_dir):
@@ -303,19 +307,10 @@ def top_ranked_vertices(spark, base_dir):
     tg = TableGraphs(spark, base_dir)
     ranked = tg.rank.join(tg.graph_vertices.select("graph_id", "node_id", "name"),
                           ["graph_id", "node_id"])
-    # The top ten of each graph are taken per Spark partition first, then merged, so
-    # no task holds a whole graph.
-    top = ranked.groupBy("graph_id").agg(
-        F.slice(
-            F.array_sort(
-                F.collect_list(F.struct((-F.col("rank")).alias("k"), "node_id", "name", "rank"))
-            ),
-            1, 10,
-        ).alias("top")
-    )
-    return top.select("graph_id", F.posexplode("top").alias("pos", "t")).select(
-        "graph_id", (F.col("pos") + 1).cast("int").alias("position"),
-        "t.node_id", "t.name", "t.rank",
+    # Spark keeps the first ten of each partition before the shuffle, so no task holds a whole graph.
+    order = Window.partitionBy("graph_id").orderBy(F.desc("rank"), "node_id")
+    return ranked.withColumn("position", F.row_number().over(order)).filter("position <= 10").select(
+        "graph_id", "position", "node_id", "name", "rank"
     )
 
 
@@ -349,7 +344,10 @@ def merge_candidates(spark, base_dir):
 
 def best_merge(spark, base_dir):
     """The first merge each graph would make: smallest dL, then m1, then m2."""
-    scored = TableGraphs(spark, base_dir).scored_candidates()
+    return _best_merge(TableGraphs(spark, base_dir).scored_candidates())
+
+
+def _best_merge(scored):
     return (
         scored.groupBy("graph_id")
         .agg(F.min_by(F.struct("m1", "m2", "dl"), mapeq.best_key()).alias("b"))
@@ -360,10 +358,11 @@ def best_merge(spark, base_dir):
 def first_merge_modules(spark, base_dir):
     """Module table after applying each graph's best first merge (if its dL <= 0)."""
     tg = TableGraphs(spark, base_dir)
-    best = best_merge(spark, base_dir).filter("merges").select(
+    scored = materialize(tg.scored_candidates())
+    best = _best_merge(scored).filter("merges").select(
         "graph_id", F.col("m1").alias("a"), F.col("m2").alias("b")
     )
-    merged = tg.scored_candidates().join(best, "graph_id").filter((F.col("m1") == F.col("a")) & (F.col("m2") == F.col("b"))).select(
+    merged = scored.join(best, "graph_id").filter((F.col("m1") == F.col("a")) & (F.col("m2") == F.col("b"))).select(
         "graph_id", "a", "b",
         (F.col("n1") + F.col("n2")).alias("n12"), (F.col("p1") + F.col("p2")).alias("p12"),
         (F.col("w1") + F.col("w2") - F.col("w1221")).alias("w12"), "q12",
@@ -606,17 +605,15 @@ def default_params(keys: DataFrame) -> DataFrame:
     )
 
 
-def community_graph_document(spark, base_dir):
-    """Reduced community graph of each clustered graph as one JSON document."""
-    from graphloom.sources.writers import community_documents
-
-    tg = TableGraphs(spark, base_dir)
-    return _documents(tg)
+def community_graph_document(spark, base_dir, out_dir: str | None = None):
+    """Reduced community graph of each clustered graph as one JSON document; one file each in ``out_dir``."""
+    docs = _documents(TableGraphs(spark, base_dir))
+    if out_dir:
+        write_documents(docs, out_dir, ["graph_id"])
+    return docs
 
 
 def _documents(tg):
-    from graphloom.sources.writers import community_documents
-
     summary = _community_summary(tg.mapeq_membership, tg.rank)
     flows = _community_flows(tg.mapeq_membership, tg.edge_flow)
     return community_documents(summary, flows, tg.valid_params.select("graph_id"))
@@ -624,8 +621,6 @@ def _documents(tg):
 
 def label_text_lines(spark, base_dir, out_dir: str | None = None):
     """'id label' lines per graph, ordered by label then id; written per graph with ``out_dir``."""
-    from graphloom.sources.writers import membership_lines, write_lines
-
     lines = membership_lines(
         TableGraphs(spark, base_dir).label_propagation, ["graph_id"], "node_id", "label", by_group=True
     )
@@ -636,8 +631,6 @@ def label_text_lines(spark, base_dir, out_dir: str | None = None):
 
 def membership_text_lines(spark, base_dir, out_dir: str | None = None):
     """'id group' lines per reference partition, ordered by vertex id."""
-    from graphloom.sources.writers import membership_lines, write_lines
-
     part = TableGraphs(spark, base_dir).reference_partitions
     lines = membership_lines(part, ["graph_id", "scheme"], "node_id", "group_id", by_group=False)
     if out_dir:
@@ -653,8 +646,6 @@ def table_graph_clustering(spark, base_dir, out_dir: str | None = None, state_di
     reduced-graph JSON document per graph. ``state_dir`` keeps the merge state;
     running again with the same folder after a stop resumes from it.
     """
-    from graphloom.sources.writers import write_documents, write_table
-
     tg = TableGraphs(spark, base_dir)
     result = tg.merge("exact", state_dir=state_dir)
     tg.__dict__["exact_merge"] = result
@@ -670,8 +661,6 @@ def table_graph_clustering(spark, base_dir, out_dir: str | None = None, state_di
 
 def table_graph_labels(spark, base_dir, out_dir: str | None = None):
     """Label propagation of every stored graph with its configured rounds."""
-    from graphloom.sources.writers import membership_lines, write_lines, write_table
-
     tg = TableGraphs(spark, base_dir)
     labels_df = tg.label_propagation
     if out_dir:

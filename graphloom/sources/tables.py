@@ -4,10 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-GRAPH_TABLES = (
-    "links", "nodes", "groupings", "graph_catalog", "link_changes", "source_lines", "run_configs",
-)
-
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")

@@ -1,8 +1,8 @@
 """Sinks: text lines per key, JSON documents per key, and tables.
 
-Text outputs are written with Spark's text writer, one folder per key; the
-part files of a folder, taken in name order, hold the lines in order (rows
-are range-partitioned and sorted by the line order before writing).
+Text outputs are written with Spark's text writer: one folder per key, holding one
+file with the lines in order. The rows of a key meet in one task for that, which sorts
+them on disk if need be and writes them as a stream. No sink replaces an existing folder.
 """
 
 from __future__ import annotations
@@ -14,21 +14,20 @@ from pyspark.sql import functions as F
 def write_lines(df: DataFrame, path: str, key_cols: list[str], order_cols: list[str],
                 line_col: str = "line") -> None:
     (
-        df.repartitionByRange(*key_cols, *order_cols)
+        df.repartition(*key_cols)
         .sortWithinPartitions(*key_cols, *order_cols)
         .select(*key_cols, line_col)
-        .write.mode("overwrite")
-        .partitionBy(*key_cols)
+        .write.partitionBy(*key_cols)
         .text(path)
     )
 
 
 def write_documents(df: DataFrame, path: str, key_cols: list[str], doc_col: str = "document") -> None:
-    df.select(*key_cols, doc_col).write.mode("overwrite").partitionBy(*key_cols).text(path)
+    df.select(*key_cols, doc_col).write.partitionBy(*key_cols).text(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
 
 
 def membership_lines(membership: DataFrame, key_cols: list[str], id_col: str, group_col: str,

@@ -1,13 +1,15 @@
 """An edge table kept current from the change feed, in batch or as a stream.
 
 The table is a folder of versions; each applied batch of changes writes a
-new version and then a commit marker, so a stopped job resumes from the last
-committed version. The state keeps per edge the key of its deciding change,
+new version and then a commit that names its folder, so a stopped job resumes
+from the last committed version and never reads what it left unfinished. The state keeps per edge the key of its deciding change,
 which makes applying a batch twice, or out of order, give the same table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,53 +23,65 @@ class EdgeTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def version(self) -> int | None:
+    def _last_commit(self):
+        """The latest commit (version, folder), or None."""
         try:
-            return self.spark.read.parquet(f"{self.path}/commits").agg(F.max("version")).collect()[0][0]
+            commits = self.spark.read.parquet(f"{self.path}/commits")
         except AnalysisException:
             return None
+        return commits.orderBy(F.desc("version")).first()
 
     def state(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/v={self.version():08d}")
+        return self.spark.read.parquet(f"{self.path}/{self._last_commit().folder}")
+
+    def create(self, edges: DataFrame, key_type: str) -> None:
+        """Start from ``edges`` unless the table exists; ``key_type`` is that of the changes to come."""
+        if self._last_commit() is None:
+            self._commit(0, ch.edge_state(edges, key_type))
 
-    def create(self, edges: DataFrame) -> None:
-        if self.version() is None:
-            self._commit(0, ch.edge_state(edges))
+    def quarantine(self) -> DataFrame | None:
+        """Changes that could not be applied, each once; None before the first batch."""
+        try:
+            return self.spark.read.parquet(f"{self.path}/quarantine")
+        except AnalysisException:
+            return None
 
     def apply(self, link_changes: DataFrame) -> None:
         """Apply a batch of raw change rows; invalid ones go to the quarantine folder."""
         normalized = ch.normalized_changes(link_changes)
         bad = normalized.filter(F.col("reason").isNotNull()).select("change_id", "graph_id", "reason")
+        known = self.quarantine()
+        if known is not None:
+            bad = bad.join(known.select("change_id"), "change_id", "left_anti")
         bad.write.mode("append").parquet(f"{self.path}/quarantine")
-        current = self.version()
         merged = ch.merge_state(self.state(), ch.deciding_changes(normalized))
-        self._commit(current + 1, merged)
+        self._commit(self._last_commit().version + 1, merged)
 
     def live(self) -> DataFrame:
         return ch.live_edges(self.state())
 
     def _commit(self, version: int, state: DataFrame) -> None:
-        state.write.mode("overwrite").parquet(f"{self.path}/v={version:08d}")
-        self.spark.range(1).select(F.lit(version).alias("version")).write.mode("overwrite").parquet(
-            f"{self.path}/commits/c={version:08d}"
-        )
+        folder = f"v{version:08d}-{uuid.uuid4().hex}"
+        state.write.parquet(f"{self.path}/{folder}")
+        commit = self.spark.range(1).select(F.lit(version).alias("version"), F.lit(folder).alias("folder"))
+        commit.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
+
 
+def stream_changes(spark: SparkSession, source: str, table: EdgeTable, checkpoint: str,
+                   files_per_batch: int = 1) -> None:
+    """Read the change feed as a stream and upsert each micro-batch into ``table``.
 
-def stream_changes(spark: SparkSession, source_dir: str, file_pattern: str, table: EdgeTable,
-                   checkpoint: str, files_per_batch: int = 1) -> None:
-    """Read the change feed files of ``source_dir`` matching ``file_pattern`` as a stream
-    and upsert each micro-batch into ``table``.
+    ``source`` is a path pattern that matches Parquet files or folders of part files.
 
     Runs until all available input is processed; progress is kept in
     ``checkpoint`` so a restarted stream continues where it stopped, and files
     already processed are not read again.
     """
-    schema = spark.read.option("pathGlobFilter", file_pattern).parquet(source_dir).schema
+    schema = spark.read.parquet(source).schema
     stream = (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_pattern)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
+        .parquet(source)
     )
     query = (
         stream.writeStream.foreachBatch(lambda batch, _epoch: table.apply(batch))
@@ -84,6 +98,8 @@ def streaming_edge_upsert(spark, base_dir, table_dir: str | None = None):
 
     root = table_dir or scratch_path(spark, "edge-table")
     table = EdgeTable(spark, f"{root}/table")
-    table.create(TableGraphs(spark, base_dir).merged_edges)
-    stream_changes(spark, base_dir, "link_changes*.parquet", table, f"{root}/stream-checkpoint")
+    # As a pattern, the path may name a single file as well as a folder of part files.
+    source = f"{base_dir.rstrip('/')}/link_changes*.parquet"
+    table.create(TableGraphs(spark, base_dir).merged_edges, ch.key_type(spark.read.parquet(source)))
+    stream_changes(spark, source, table, f"{root}/stream-checkpoint")
     return table.live()

@@ -118,6 +118,27 @@ def test_pagerank_matches_power_iteration(spark, built):
         assert math.isclose(sum(r.rank for r in got if r.graph_id == g), 1.0, rel_tol=1e-9)
 
 
+def test_top_ranked_vertices_are_the_ten_largest_rates(spark, built):
+    base, graphs = built
+    got = {(r.graph_id, r.position): r.node_id for r in table_graphs.top_ranked_vertices(spark, base).collect()}
+    rates = {}
+    for r in table_graphs.pagerank(spark, base).collect():
+        rates.setdefault(r.graph_id, []).append((-r.rank, r.node_id))
+    want = {(g, k): v for g, rs in rates.items() for k, (_, v) in enumerate(sorted(rs)[:10], 1)}
+    assert got == want
+
+
+def test_first_merge_leaves_one_module_less(spark, built):
+    base, _ = built
+    merging = {r.graph_id: r for r in table_graphs.best_merge(spark, base).filter("merges").collect()}
+    before = {(r.graph_id, r.module): r for r in table_graphs.singleton_modules(spark, base).collect()}
+    after = {(r.graph_id, r.module): r for r in table_graphs.first_merge_modules(spark, base).collect()}
+    assert merging and set(before) - set(after) == {(g, r.m2) for g, r in merging.items()}
+    for g, r in merging.items():
+        assert after[g, r.m1].n == before[g, r.m1].n + before[g, r.m2].n
+        assert math.isclose(after[g, r.m1].p, before[g, r.m1].p + before[g, r.m2].p)
+
+
 def test_mapeq_membership_matches_greedy_merging(spark, built):
     base, graphs = built
     want = _expected(graphs)
