@@ -8,8 +8,6 @@ probability tau.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,12 +45,3 @@ def merge_delta(
     )
     dl = F.when((q12 > 0) & (s > 0), regular).otherwise(-prob_sum - codelength)
     return dl, q12
-
-
-def plogp_value(x: float) -> float:
-    return x * math.log2(x) if x > 0 else 0.0
-
-
-def exit_prob_value(n: int, p: float, w: float, n_vertices: int, tau: float) -> float:
-    teleport = tau * (n_vertices - n) / (n_vertices - 1) * p if n_vertices > 1 else 0.0
-    return teleport + (1 - tau) * w

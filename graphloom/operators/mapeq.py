@@ -120,31 +120,3 @@ def with_delta(cands: DataFrame, graph_state: DataFrame) -> DataFrame:
 def best_key():
     """Order of merge choice: dL rounded to 12 decimals, then m1, then m2."""
     return F.struct(F.round(F.col("dl"), 12).alias("k"), F.col("m1"), F.col("m2"))
-
-
-def partition_modules(
-    membership: DataFrame, rank: DataFrame, flow: DataFrame, params: DataFrame
-) -> DataFrame:
-    """Module table of a given partition (membership: graph_id, node_id, module)."""
-    m = membership.select("graph_id", "node_id", "module")
-    sizes = m.join(rank.select("graph_id", "node_id", "rank"), ["graph_id", "node_id"]).groupBy(
-        "graph_id", "module"
-    ).agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("p"))
-    exits = (
-        flow.join(m.withColumnRenamed("node_id", "src").withColumnRenamed("module", "ms"),
-                  ["graph_id", "src"])
-        .join(m.withColumnRenamed("node_id", "dst").withColumnRenamed("module", "md"),
-              ["graph_id", "dst"])
-        .filter(F.col("ms") != F.col("md"))
-        .groupBy("graph_id", F.col("ms").alias("module"))
-        .agg(F.sum("flow").alias("w"))
-    )
-    w = F.coalesce(F.col("w"), F.lit(0.0))
-    return (
-        sizes.join(exits, ["graph_id", "module"], "left")
-        .join(params.select("graph_id", F.col("tele").alias("tau"), "n_vertices"), "graph_id")
-        .select(
-            "graph_id", "module", "n", "p", w.alias("w"),
-            exit_prob(F.col("n"), F.col("p"), w, F.col("n_vertices"), F.col("tau")).alias("q"),
-        )
-    )
