@@ -23,11 +23,15 @@ from graphloom.llm.text import read_table
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|title|svg|math|iframe|object|textarea|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][\w:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>"
     r"|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
+# Elements whose content is no text of the page, each with the pattern of its end.
+_HIDDEN = {
+    name: re.compile(rf"</{name}(?:[\s/][^>]*)?>", re.IGNORECASE)
+    for name in "script style noscript template title svg iframe object textarea select button".split()
+}
 _NAMES = re.compile(r"(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
@@ -73,6 +77,7 @@ def blocks(page: str) -> list[Block]:
     stack = [_Element("", 0)]
     pieces: list[str] = []
     linked, in_link, count, at = 0, False, 0, 0
+    endless: set[str] = set()
 
     def close() -> None:
         nonlocal linked, pieces
@@ -88,19 +93,26 @@ def blocks(page: str) -> list[Block]:
             pieces.append(text)
             linked += len(text) if in_link else 0
 
-    for tag in _MARKUP.finditer(page):
+    while tag := _MARKUP.search(page, at):
         add(page[at : tag.start()])
         at = tag.end()
-        name = (tag[3] or "").lower()
+        slash, name, attributes = tag[1], (tag[2] or "").lower(), tag[3] or ""
+        if name in _HIDDEN and not slash and name not in endless and not (name == "svg" and attributes.endswith("/")):
+            if end := _HIDDEN[name].search(page, at):
+                at = end.end()
+            elif name in ("script", "style"):
+                at = len(page)
+            else:  # never closed: what follows is the page's own text
+                endless.add(name)
         if name == "a":
-            in_link = not tag[2]
+            in_link = not slash
         elif name == "br":
             pieces.append(" ")
         if name not in BLOCKS:
             continue
         close()
         in_link = False
-        if tag[2]:
+        if slash:
             depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == name), 0)
             del stack[depth or len(stack) :]
             continue
@@ -113,7 +125,7 @@ def blocks(page: str) -> list[Block]:
             continue
         count += 1
         above = stack[-1]
-        words = set(_WORD.findall(" ".join(_NAMES.findall(tag[4] or "")).lower())) if tag[4] else set()
+        words = set(_WORD.findall(" ".join(_NAMES.findall(attributes)).lower())) if attributes else set()
         page_head = name == "header" and not above.main
         aside = above.aside or name in ASIDE_TAGS or page_head or (name != "body" and bool(words & ASIDE_WORDS))
         main = above.main or name in MAIN_TAGS or bool(words & MAIN_WORDS)

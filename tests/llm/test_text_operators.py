@@ -221,6 +221,15 @@ def test_main_text_of_pages():
     ]
 
 
+def test_hidden_elements_end_where_they_close():
+    text = "This sentence belongs to the article and has to stay in its text."
+    for odd in ('<svg class="a>b" />', "<svg-icon></svg-icon>", "<button-group>", "<title-bar></title-bar>", "<button>",
+                "<svg><title>x</title><path/></svg>", "<script>'<p>'</script >"):
+        assert html_extract.main_text(f"<article><p>{text}</p>{odd}<p>{text}</p></article>") == f"{text}\n{text}"
+    formula = "<math><mi>a</mi><mo>=</mo><mn>2</mn></math>"
+    assert html_extract.main_text(f"<article><p>Here {formula} holds.</p></article>") == "Here a=2 holds."
+
+
 def test_word_scores_match_counts(docs, texts):
     tokens = {k: [*words_of(t), None] for k, t in texts.items()}
     held = {k: zlib.crc32(str(k).encode()) % 10 == 0 for k in texts}
