@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from collections import deque
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html import unescape
 
 import pyarrow as pa
@@ -32,7 +32,7 @@ _HIDDEN = {
     name: re.compile(rf"</{name}(?:[\s/][^>]*)?>", re.IGNORECASE)
     for name in "script style noscript template title svg iframe object textarea select button".split()
 }
-_NAMES = re.compile(r"(?:class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
+_NAMES = re.compile(r"(?<![\w:-])(class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
 
@@ -42,7 +42,7 @@ BLOCKS = set(
     "h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section summary table tbody td "
     "tfoot th thead tr ul".split()
 )
-# Elements and words in class, id or role that mark what is no article, or what is one.
+# Elements and names (class, id, role or label) that mark what is no article, or what is one.
 ASIDE_TAGS = set("aside dialog footer form menu nav".split())
 ASIDE_WORDS = set(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
@@ -50,6 +50,16 @@ ASIDE_WORDS = set(
     "notification pager pagination popup promo promoted promotion recommended related replies reply respond search "
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Of these, the names of what holds articles of its own below the page's article.
+LATER_WORDS = set(
+    "comment comments discussion disqus promo promoted promotion recommended related replies reply respond "
+    "sponsor sponsored".split()
+)
+# Words that say nothing by themselves; a name of these and of ASIDE_WORDS only is a mark.
+PLAIN_WORDS = set(
+    "area articles bar block body bottom box buttons container content entries first global icons inner item js left "
+    "links list main outer page posts primary recent right second secondary section site slot top wrap wrapper".split()
+)
 MAIN_TAGS = {"article", "main"}
 MAIN_WORDS = set("article articlebody content entry main post story".split())
 
@@ -63,20 +73,41 @@ class Block:
     linked: int = 0
 
 
+def _named(attributes: str) -> tuple[set[str], bool]:
+    """The ASIDE_WORDS of the names that consist of such words, and whether a name is one of MAIN_WORDS.
+
+    A name counts as a whole: ``site-footer`` marks a footer, ``has-sidebar`` marks nothing.
+    """
+    marks: set[str] = set()
+    main = False
+    for kind, value in _NAMES.findall(attributes):
+        value = value.strip("\"'").lower()
+        for name in [value] if kind.lower() == "aria-label" else value.split():
+            words = set(_WORD.findall(name))
+            if words <= ASIDE_WORDS | PLAIN_WORDS:
+                marks |= words & ASIDE_WORDS
+            main = main or bool(words & MAIN_WORDS)
+    return marks, main
+
+
 @dataclass
 class _Element:
     tag: str
     number: int
-    aside: bool = False
+    above: _Element | None = None
+    shut: bool = False  # within an element of ASIDE_TAGS
     main: bool = False
+    marks: set[str] = field(default_factory=set)
+    aside: bool = False
 
 
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order; markup that is left open or closed twice is put up with."""
     found: list[Block] = []
-    stack = [_Element("", 0)]
+    elements = [_Element("", 0)]  # by number
+    stack = elements[:]
     pieces: list[str] = []
-    linked, in_link, count, at = 0, False, 0, 0
+    linked, in_link, at, main_seen = 0, False, 0, False
     endless: set[str] = set()
 
     def close() -> None:
@@ -84,7 +115,7 @@ def blocks(page: str) -> list[Block]:
         text = _SPACE.sub(" ", unescape("".join(pieces))).strip()
         if text:
             top = stack[-1]
-            found.append(Block(text, top.number, top.aside, top.main, min(linked, len(text))))
+            found.append(Block(text, top.number, False, top.main, min(linked, len(text))))
         pieces, linked = [], 0
 
     def add(text: str) -> None:
@@ -117,21 +148,29 @@ def blocks(page: str) -> list[Block]:
             del stack[depth or len(stack) :]
             continue
         if name in MAIN_TAGS:  # what is open beside an article has ended
-            while stack[-1].aside and not stack[-1].main:
+            while stack[-1].shut and not stack[-1].main:
                 stack.pop()
         elif stack[-1].tag == "p" or (name == "li" and stack[-1].tag == "li"):
             stack.pop()
         if name == "hr":
             continue
-        count += 1
         above = stack[-1]
-        words = set(_WORD.findall(" ".join(_NAMES.findall(attributes)).lower())) if attributes else set()
+        marks, main = _named(attributes) if attributes else (set(), False)
         page_head = name == "header" and not above.main
-        aside = above.aside or name in ASIDE_TAGS or page_head or (name != "body" and bool(words & ASIDE_WORDS))
-        main = above.main or name in MAIN_TAGS or bool(words & MAIN_WORDS)
-        stack.append(_Element(name, count, aside, main))
+        shut = above.shut or name in ASIDE_TAGS or page_head
+        main = above.main or name in MAIN_TAGS or main
+        stack.append(_Element(name, len(elements), above, shut, main, set() if name == "body" else marks))
+        elements.append(stack[-1])
+        if name in MAIN_TAGS:  # names do not mark an article nor what holds it, unless it is a comment or the like
+            for element in stack:
+                element.marks &= LATER_WORDS if main_seen and name == "article" else set()
+            main_seen = True
     add(page[at:])
     close()
+    for element in elements[1:]:
+        element.aside = element.shut or bool(element.marks) or element.above.aside
+    for block in found:
+        block.aside = elements[block.parent].aside
     return found
 
 

@@ -230,6 +230,16 @@ def test_hidden_elements_end_where_they_close():
     assert html_extract.main_text(f"<article><p>Here {formula} holds.</p></article>") == "Here a=2 holds."
 
 
+def test_names_mark_no_article():
+    text = "This sentence belongs to the article and has to stay in its text."
+    for start in ('<article class="post category-social">', '<div class="content has-sidebar"><article>', "<article id=share>",
+                  '<div class="widget"><main>', '<div class="post has-ads">', '<div class="modal"><h1>Head.</h1><article>'):
+        assert html_extract.main_text(f"{start}<p>{text}</p>").endswith(text)
+    answer = f'<ol class="comment-list"><li><article class="comment-body"><p>{text}</p></article></ol>'
+    assert html_extract.main_text(f"<main><article><p>{text}</p></article>{answer}</main>") == text
+    assert html_extract.main_text(f'<p>{text}</p><div class="site-footer">{text}</div>') == text
+
+
 def test_word_scores_match_counts(docs, texts):
     tokens = {k: [*words_of(t), None] for k, t in texts.items()}
     held = {k: zlib.crc32(str(k).encode()) % 10 == 0 for k in texts}
