@@ -67,9 +67,10 @@ MAIN_WORDS = set("article articlebody content entry main post story".split())
 @dataclass
 class Block:
     text: str
-    parent: int
+    parent: int  # number of the element that holds the block and its siblings
     aside: bool
     main: bool
+    article: bool  # within an element of MAIN_TAGS
     linked: int = 0
 
 
@@ -99,11 +100,13 @@ class _Element:
     main: bool = False
     marks: set[str] = field(default_factory=set)
     aside: bool = False
+    article: bool = False
+    holds: bool = False  # other elements with text of their own
 
 
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order; markup that is left open or closed twice is put up with."""
-    found: list[Block] = []
+    found: list[tuple[_Element, str, int]] = []
     elements = [_Element("", 0)]  # by number
     stack = elements[:]
     pieces: list[str] = []
@@ -114,8 +117,7 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked, pieces
         text = _SPACE.sub(" ", unescape("".join(pieces))).strip()
         if text:
-            top = stack[-1]
-            found.append(Block(text, top.number, False, top.main, min(linked, len(text))))
+            found.append((stack[-1], text, min(linked, len(text))))
         pieces, linked = [], 0
 
     def add(text: str) -> None:
@@ -161,6 +163,8 @@ def blocks(page: str) -> list[Block]:
         main = above.main or name in MAIN_TAGS or main
         stack.append(_Element(name, len(elements), above, shut, main, set() if name == "body" else marks))
         elements.append(stack[-1])
+        stack[-1].article = above.article or name in MAIN_TAGS
+        above.holds = True
         if name in MAIN_TAGS:  # names do not mark an article nor what holds it, unless it is a comment or the like
             for element in stack:
                 element.marks &= LATER_WORDS if main_seen and name == "article" else set()
@@ -169,16 +173,17 @@ def blocks(page: str) -> list[Block]:
     close()
     for element in elements[1:]:
         element.aside = element.shut or bool(element.marks) or element.above.aside
-    for block in found:
-        block.aside = elements[block.parent].aside
-    return found
+    return [
+        Block(text, (own if own.holds or not own.above else own.above).number, own.aside, own.main, own.article, linked)
+        for own, text, linked in found
+    ]
 
 
 def rating(block: Block) -> float:
     """Above 0 for what looks like content, below 0 for boilerplate."""
     words = block.text.count(" ") + 1
     score = -1.0 + min(words, 40) / 10 + 3.0 * block.main - 8.0 * block.aside
-    score -= 4.0 * block.linked / len(block.text)
+    score -= (2.0 if block.article else 4.0) * block.linked / len(block.text)
     return score + 0.5 * (block.text[-1] in ".!?:;\"'”»…")
 
 
@@ -220,13 +225,14 @@ def main_text(page: str | None) -> str:
     """The blocks labelled as content, joined by line feeds; empty for a page without any."""
     found = blocks(page or "")
     edges = []
-    last_of: dict[int, int] = {}
+    last_of: dict[tuple[int, bool], int] = {}  # siblings that are marked alike
     for k, block in enumerate(found):
         if k:
             edges.append((k - 1, k, 0.4 if block.aside == found[k - 1].aside else 0.05))
-        if last_of.get(block.parent, k - 1) != k - 1 or (k and found[k - 1].parent == block.parent):
-            edges.append((last_of.get(block.parent, k - 1), k, 0.8))
-        last_of[block.parent] = k
+        siblings = (block.parent, block.aside)
+        if siblings in last_of:
+            edges.append((last_of[siblings], k, 0.8))
+        last_of[siblings] = k
     kept = minimum_cut([rating(b) for b in found], edges)
     return "\n".join(b.text for b, keep in zip(found, kept) if keep)
 

@@ -240,6 +240,17 @@ def test_names_mark_no_article():
     assert html_extract.main_text(f'<p>{text}</p><div class="site-footer">{text}</div>') == text
 
 
+def test_linked_headings_and_items_of_an_article_stay():
+    text = "This sentence belongs to the article and has to stay in its text."
+    items = "".join(f'<li><a href="/{k}">Source {k}</a></li>' for k in range(6))
+    page = f'<article><p>{text}</p><h2><a href="#x">A linked heading of five</a></h2><p>{text}</p><ul>{items}</ul></article>'
+    want = [text, "A linked heading of five", text, *(f"Source {k}" for k in range(6))]
+    assert html_extract.main_text(page) == "\n".join(want)
+    heading, para, loose = html_extract.blocks("<div><h2>Head</h2><p>Text</p>loose</div>")
+    assert heading.parent == para.parent == loose.parent
+    assert html_extract.main_text(f"<ul>{items}</ul><article><p>{text}</p></article>") == text
+
+
 def test_word_scores_match_counts(docs, texts):
     tokens = {k: [*words_of(t), None] for k, t in texts.items()}
     held = {k: zlib.crc32(str(k).encode()) % 10 == 0 for k in texts}
