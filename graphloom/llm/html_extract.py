@@ -35,6 +35,11 @@ _HIDDEN = {
 _NAMES = re.compile(r"(?<![\w:-])(class|id|role|aria-label)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
+# Signs of scripts that put no space between words: Thai to Tibetan, Burmese, Khmer, kana and Chinese.
+_UNSPACED = re.compile(
+    "[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
+)
+_ENDS = ".!?:;\"'”»…。．｡！？：；」』।။៕។།"
 
 # Elements that begin and end a block of text.
 BLOCKS = set(
@@ -182,9 +187,11 @@ def blocks(page: str) -> list[Block]:
 def rating(block: Block) -> float:
     """Above 0 for what looks like content, below 0 for boilerplate."""
     words = block.text.count(" ") + 1
+    if not block.text.isascii():  # about two signs make a word
+        words += len(_UNSPACED.findall(block.text)) // 2
     score = -1.0 + min(words, 40) / 10 + 3.0 * block.main - 8.0 * block.aside
     score -= (2.0 if block.article else 4.0) * block.linked / len(block.text)
-    return score + 0.5 * (block.text[-1] in ".!?:;\"'”»…")
+    return score + 0.5 * (block.text[-1] in _ENDS)
 
 
 def minimum_cut(ratings: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:

@@ -251,6 +251,16 @@ def test_linked_headings_and_items_of_an_article_stay():
     assert html_extract.main_text(f"<ul>{items}</ul><article><p>{text}</p></article>") == text
 
 
+@pytest.mark.parametrize("text", [
+    "今天的天气非常好，我们决定一起去公园散步，然后在湖边吃午饭，晚上再回家休息。",
+    "昨日は友だちと一緒に山へ行き、きれいな花や鳥をたくさん見ることができました。",
+    "วันนี้อากาศดีมากเราจึงตัดสินใจไปเดินเล่นที่สวนสาธารณะด้วยกันแล้วกลับบ้านตอนเย็น",
+])
+def test_main_text_in_scripts_without_spaces(text):
+    page = f'<div><a href="/">首页</a></div><div><p>{text}</p><p>{text}</p></div><div>版权</div>'
+    assert html_extract.main_text(page) == f"{text}\n{text}"
+
+
 def test_word_scores_match_counts(docs, texts):
     tokens = {k: [*words_of(t), None] for k, t in texts.items()}
     held = {k: zlib.crc32(str(k).encode()) % 10 == 0 for k in texts}
