@@ -6,12 +6,13 @@ weight for or against each bit, and the majority gives the fingerprint. Texts wi
 like terms get fingerprints that differ in few bits.
 
 ``within_radius`` finds all pairs of fingerprints in a Hamming radius: they are cut
-into blocks, and for each block there is a table that has it moved to the front, as its
-key.
+into blocks, of which near fingerprints share several. Those that share one meet in a
+bucket, and large buckets are cut further by a second and third shared block.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,12 @@ from pyspark.sql import types as T
 from graphloom.llm.text import Texts, mix, slices, word_hashes
 
 RUN, RUN_WEIGHT = 3, 2
+# Of texts from 20 words on, 95 % of the copies that keep four fifths of their five-word runs
+# lie within this many bits; 99 % of unrelated texts are more than 28 apart.
+RADIUS = 22
+# Blocks that fingerprints within the radius share at least, and the size up to which a
+# bucket is compared without a further cut.
+SHARED, SMALL = 3, 8192
 _BIT = (2.0 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) - 1).astype(np.float32)
 
 
@@ -81,26 +88,90 @@ def likeness(a: Column, b: Column) -> Column:
     return 1 - distance(a, b) / 128
 
 
-def within_radius(prints: DataFrame, radius: int = 3) -> DataFrame:
-    """Pairs (a, b), a < b, of distinct fingerprints that differ in at most ``radius`` bits.
+def _blocks(prints: np.ndarray, radius: int) -> np.ndarray:
+    """Value of each of the radius + SHARED blocks of bits, one row per block."""
+    bits, n = np.unpackbits(prints, axis=1), radius + SHARED
+    cuts = [128 * k // n for k in range(n + 1)]
+    return np.stack([bits[:, p:q] @ (1 << np.arange(q - p)) for p, q in zip(cuts[:-1], cuts[1:])])
 
-    The digits are cut into radius + 1 blocks, so a pair within the radius agrees in at
-    least one of them, and that block's table holds both under one key.
+
+def near_rows(prints: np.ndarray, first: int, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of all pairs within the radius whose first shared block is ``first``.
+
+    ``prints`` are distinct. A pair is found only by way of the first blocks it shares, so it
+    comes once.
     """
-    if not 0 <= radius < 16:
-        raise ValueError("radius must lie between 0 and 15")
-    distinct = prints.select("fingerprint").filter("fingerprint is not null").distinct()
-    cuts = [32 * k // (radius + 1) for k in range(radius + 2)]
-    blocks = [F.substring("fingerprint", p + 1, q - p) for p, q in zip(cuts[:-1], cuts[1:])]
-    keyed = distinct.select("fingerprint", F.posexplode(F.array(*blocks)).alias("tbl", "key"))
-    a, b = keyed.withColumnRenamed("fingerprint", "a"), keyed.withColumnRenamed("fingerprint", "b")
-    met = a.join(b, ["tbl", "key"]).filter((F.col("a") < F.col("b")) & (distance(F.col("a"), F.col("b")) <= radius))
-    return met.select("a", "b").distinct()
-
-
-def with_near_prints(prints: DataFrame, radius: int = 3) -> DataFrame:
+    blocks, halves = _blocks(prints, radius), np.ascontiguousarray(np.ascontiguousarray(prints).view(np.uint64).T)
+    order = np.argsort(blocks[first], kind="stable")
+    value = blocks[first, order]
+    todo = [(part, first, 1) for part in np.split(order, np.flatnonzero(value[1:] != value[:-1]) + 1) if len(part) > 1]
+    while todo:
+        rows, last, shared = todo.pop()
+        if len(rows) > SMALL and shared < SHARED:
+            for block in range(last + 1, radius + shared + 1):
+                order = rows[np.argsort(blocks[block, rows], kind="stable")]
+                value = blocks[block, order]
+                parts = np.split(order, np.flatnonzero(value[1:] != value[:-1]) + 1)
+                todo += [(part, block, shared + 1) for part in parts if len(part) > 1]
+            continue
+        step = max(2**16 // len(rows), 1)
+        for at in range(0, len(rows), step):
+            some, rest = rows[at : at + step], rows[at:]
+            i, j = np.nonzero(np.bitwise_count(halves[0][some, None] ^ halves[0][rest]) <= radius)
+            a, b = some[i[i < j]], rest[j[i < j]]
+            near = sum(np.bitwise_count(half[a] ^ half[b]) for half in halves) <= radius
+            a, b = a[near], b[near]
+            once = (blocks[: last + 1, a] == blocks[: last + 1, b]).sum(axis=0) == shared
+            yield a[once], b[once]
+
+
+def _raw(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, 16)
+
+
+def _search(prints: DataFrame, radius: int, found: Callable[[pa.Table, Iterator], pa.Table], schema: str) -> DataFrame:
+    """What ``found`` makes of the near rows of each group of buckets of distinct fingerprints."""
+    if not 0 <= radius <= 64:
+        raise ValueError("radius must lie between 0 and 64")
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                for first, value in enumerate(_blocks(_raw(batch.column("print")), radius)[: radius + 1]):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(value), first)), pa.array(value % 64), batch.column("print")],
+                        ["first", "part", "print"],
+                    )
+
+    def compare(key: tuple[pa.Scalar, ...], bucket: pa.Table) -> pa.Table:
+        return found(bucket, near_rows(_raw(bucket["print"]), key[0].as_py(), radius))
+
+    distinct = prints.filter("fingerprint is not null").select(F.unhex("fingerprint").alias("print")).distinct()
+    spread_out = distinct.mapInArrow(spread, "first long, part long, print binary")
+    return spread_out.groupBy("first", "part").applyInArrow(compare, schema)
+
+
+def within_radius(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """Pairs (a, b), a < b, of distinct fingerprints that differ in at most ``radius`` bits."""
+
+    def pairs(bucket: pa.Table, near: Iterator[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+        ends = [np.concatenate(rows) for rows in zip((np.zeros(0, int),) * 2, *near)]
+        return pa.table({name: bucket["print"].take(pa.array(rows)) for name, rows in zip("ab", ends)})
+
+    ends = [F.lower(F.hex(end("a", "b"))).alias(name) for end, name in ((F.least, "a"), (F.greatest, "b"))]
+    return _search(prints, radius, pairs, "a binary, b binary").select(*ends)
+
+
+def with_near_prints(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     """Adds ``near_prints``: how many other fingerprints of the table lie within the radius."""
-    pairs = within_radius(prints, radius)
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("fingerprint"))
-    count = ends.groupBy("fingerprint").agg(F.count("*").alias("near_prints"))
+
+    def counts(bucket: pa.Table, near: Iterator[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+        n = np.zeros(len(bucket), np.int64)
+        for ends in near:
+            for rows in ends:
+                n += np.bincount(rows, minlength=len(n))
+        return pa.table({"print": bucket["print"], "n": n}).filter(pa.array(n > 0))
+
+    found = _search(prints, radius, counts, "print binary, n long").groupBy("print").agg(F.sum("n").alias("near_prints"))
+    count = found.select(F.lower(F.hex("print")).alias("fingerprint"), "near_prints")
     return prints.join(count, "fingerprint", "left").fillna(0, ["near_prints"])

@@ -164,6 +164,31 @@ def test_fingerprints_of_like_texts_are_near(spark, docs, texts):
     assert pairs == want
 
 
+def test_near_copies_count_as_near(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(2000)]
+    rows = []
+    for k in range(0, 80, 2):
+        text = rng.choices(words, k=100)
+        changed = text[:50] + ["changed"] + text[51:]
+        rows += [(k, " ".join(text)), (k + 1, " ".join(changed))]
+    prints = simhash.fingerprints(spark.createDataFrame(rows, "doc_id long, text string"))
+    near = [r.near_prints for r in simhash.with_near_prints(prints).collect()]
+    assert len(near) == 80 and near.count(1) >= 76
+
+
+def test_large_buckets_give_each_near_pair_once(monkeypatch):
+    monkeypatch.setattr(simhash, "SMALL", 4)
+    rng = np.random.default_rng(3)
+    bits = np.repeat(rng.integers(0, 2, (40, 128)), 10, axis=0) ^ (rng.random((400, 128)) < 0.08)
+    prints = np.unique(np.packbits(bits.astype(np.uint8), axis=1), axis=0)
+    apart = np.bitwise_count(prints[:, None] ^ prints).sum(axis=2)
+    want = {(a, b) for a, b in zip(*np.nonzero(apart <= 20)) if a < b}
+    near = [rows for first in range(21) for rows in simhash.near_rows(prints, first, 20)]
+    got = [tuple(sorted(pair)) for a, b in near for pair in zip(a, b)]
+    assert len(want) > 500 and len(got) == len(want) and set(got) == want
+
+
 def test_language_scores_of_unseen_texts(spark):
     rng = random.Random(1)
     sounds = {"xx": "la mo ri tu pe".split(), "yy": "krs gth schn vrd olk".split()}
