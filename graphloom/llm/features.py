@@ -1,4 +1,4 @@
-"""Hashed character n-gram counts of whole texts, and their inverse document frequencies."""
+"""Hashed word and character n-gram counts of whole texts, and their inverse document frequencies."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from graphloom.llm.text import Texts, mix, slices, word_hashes
+from graphloom.llm.text import Texts, mix, slices, span_hashes, word_hashes
 
 Counter = Callable[[Texts], np.ndarray]
 
@@ -60,6 +60,33 @@ def shape_grams(bits: int) -> Counter:
     return count
 
 
+def word_and_shape_grams(bits: int) -> Counter:
+    """Counts of words in three quarters of the cells, after those of ``shape_grams`` in the first.
+
+    Six bytes in a row beyond ASCII count like a word, so that scripts without spaces have
+    words too: two Chinese characters, for example.
+    """
+    shapes, first = shape_grams(bits - 2), 1 << (bits - 2)
+    cells = np.uint64((1 << bits) - first)
+
+    def count(texts: Texts) -> np.ndarray:
+        table = np.zeros((len(texts), 1 << bits), np.float32)
+        table[:, :first] = shapes(texts)
+        words, before = word_hashes(texts)
+        beyond = np.concatenate([[0], np.cumsum(texts.data >= 128)])
+        starts = np.flatnonzero(beyond[6:] - beyond[:-6] == 6)
+        starts = starts[texts.data[starts] >= 192]  # where a character begins
+        runs = span_hashes(texts.data, starts, starts + 6)
+        ends = np.searchsorted(starts, texts.offsets)
+        words, runs = ((h % cells).astype(np.int32) for h in (words, runs))
+        for row in range(len(texts)):
+            found = np.concatenate([words[before[row] : before[row + 1]], runs[ends[row] : ends[row + 1]]])
+            table[row, first:] = np.bincount(found, minlength=int(cells))
+        return table
+
+    return count
+
+
 def inverse_frequency(docs: DataFrame, count: Counter, bits: int) -> np.ndarray:
     """log((1 + N) / (1 + df)) + 1 of each cell over all rows of ``docs`` (text)."""
 

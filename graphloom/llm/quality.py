@@ -1,6 +1,6 @@
 """Quality scores by similarity-weighted votes of labelled neighbours.
 
-Texts are TF-IDF vectors of character-shape n-grams, projected on the leading
+Texts are TF-IDF vectors of their words and character shapes, projected on the leading
 singular vectors of the labelled rows (latent semantic analysis). Each document is
 compared with all labelled vectors by blocked matrix products, and its nearest ones
 vote with their cosine as weight.
@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.llm.features import inverse_frequency, sample_features, shape_grams, tf_idf
+from graphloom.llm.features import inverse_frequency, sample_features, tf_idf, word_and_shape_grams
 from graphloom.llm.text import fold, read_table, slices
 
-BITS = 10
+BITS = 12
 PREDICTED_FROM = 0.3
 
 
@@ -36,6 +36,16 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.where(norm > 1e-9, norm, 1)
 
 
+def _leading(x: np.ndarray, dimensions: int) -> np.ndarray:
+    """The leading right singular vectors of ``x`` as columns, by subspace iteration."""
+    basis = np.random.default_rng(0).normal(size=(x.shape[1], 2 * dimensions)).astype(np.float32)
+    for _ in range(8):
+        basis = np.linalg.qr(x.T @ (x @ basis))[0]
+    inside = x @ basis
+    _, vectors = np.linalg.eigh(inside.T @ inside)
+    return np.ascontiguousarray(basis @ vectors[:, ::-1][:, :dimensions]).astype(np.float32)
+
+
 def learn(docs: DataFrame, labels: DataFrame, most: int = 8192, dimensions: int = 48) -> Neighbours | None:
     """Latent vectors of labelled rows; None if there are none.
 
@@ -43,15 +53,14 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = 8192, dimensions: int
     (doc_id, quality) names the voters: ``most`` rows at most, chosen by a hash of
     their ids. That bound is also the bound of what is broadcast.
     """
-    count = shape_grams(BITS)
+    count = word_and_shape_grams(BITS)
     idf = inverse_frequency(docs, count, BITS)
     voters = labels.filter("quality in (0, 1)").select("doc_id", "quality").dropDuplicates(["doc_id"])
     voters = voters.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     x, names = sample_features(docs.select("doc_id", "text").join(voters, "doc_id"), "quality", count, idf)
     if not names:
         return None
-    _, vectors = np.linalg.eigh(x.T @ x)
-    projection = np.ascontiguousarray(vectors[:, ::-1][:, :dimensions]).astype(np.float32)
+    projection = _leading(x, dimensions)
     return Neighbours(idf, projection, _unit(x @ projection), np.array(names, np.float32))
 
 
@@ -74,7 +83,7 @@ def score_quality(docs: DataFrame, known: Neighbours | None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        voters, count = shared.value, shape_grams(BITS)
+        voters, count = shared.value, word_and_shape_grams(BITS)
         for batch in batches:
             for texts in slices(batch.column("text")):
                 scores = np.full(len(texts), 0.5)

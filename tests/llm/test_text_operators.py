@@ -216,6 +216,17 @@ def test_quality_of_unseen_texts(spark, docs):
     assert quality.learn(frame, labels.limit(0)) is None
 
 
+@pytest.mark.parametrize("letters,space", [("abcdefghijklmnop", " "), ("天地人山水火木金土日月星雨風花鳥", "")])
+def test_quality_tells_texts_of_one_shape_apart(spark, letters, space):
+    rng = random.Random(2)
+    words = [["".join(rng.choices(letters, k=4)) for _ in range(60)] for _ in range(2)]
+    rows = [(k, space.join(rng.choices(words[k % 2], k=40)) + ".") for k in range(200)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(150)], "doc_id long, quality int")
+    got = {r.doc_id: r.score for r in quality.score_quality(frame, quality.learn(frame, labels)).collect()}
+    assert all((got[k] > 0.5) == k % 2 for k in range(150, 200))
+
+
 def test_mixture_flattens_sources_within_the_pass_limit(spark):
     rows = [(k, "a b c d e f g h i", "big" if k % 10 else f"small{k % 3}") for k in range(3000)]
     rows.append((5000, None, None))
