@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from graphloom.session import cut_lineage, materialize, maybe_broadcast
 
-CHECKPOINT_EVERY = 4
-
 
 def neighbour_counts(symmetric: DataFrame) -> DataFrame:
     """graph_id, node_id, neighbor, mult = number of neighbour rows."""
@@ -56,11 +54,12 @@ def _vote(nbrs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def propagate(
-    nbrs: DataFrame, rounds: DataFrame | int, snapshots: tuple[int, ...] = ()
+    nbrs: DataFrame, rounds: DataFrame | int, snapshots: tuple[int, ...] = (), keep_last: bool = False
 ) -> LabelResult:
     """Run label rounds; ``rounds`` is a count for all graphs or a table graph_id, label_rounds.
 
-    With a table, only the graphs listed are labelled, each for its own rounds.
+    With a table, only the graphs listed are labelled, each for its own rounds. ``keep_last``
+    adds the labels of the two rounds before the last, ``before`` and ``before_that``.
     """
     if isinstance(rounds, int):
         limits = nbrs.select("graph_id").distinct().withColumn("limit", F.lit(rounds))
@@ -73,13 +72,19 @@ def propagate(
     labels = cut_lineage(
         nbrs.select("graph_id", "node_id").distinct().withColumn("label", F.col("node_id"))
     )
+    if keep_last:
+        labels = labels.select("*", F.col("label").alias("before"), F.lit(None).cast("bigint").alias("before_that"))
     top = max([*snapshots, 0] + [r[0] or 0 for r in limits.agg(F.max("limit")).collect()])
     counts: list[DataFrame] = []
     for r in range(1, top + 1):
         live = maybe_broadcast(limits.filter(F.col("limit") >= r).select("graph_id"), n_graphs)
         winners = _vote(nbrs.join(live, "graph_id", "left_semi"), labels)
+        # Every vertex of a graph that still runs has a winner.
+        runs = F.col("new_label").isNotNull()
+        kept = [F.when(runs, F.col(new)).otherwise(F.col(old)).alias(old)
+                for old, new in (("before", "label"), ("before_that", "before"))] if keep_last else []
         nxt = labels.join(winners, ["graph_id", "node_id"], "left").select(
-            "graph_id", "node_id", F.coalesce("new_label", "label").alias("label")
+            "graph_id", "node_id", F.coalesce("new_label", "label").alias("label"), *kept
         )
         labels = cut_lineage(nxt)
         if r in snapshots:

@@ -100,3 +100,42 @@ def category_codes(partition: DataFrame, vertices: DataFrame, schemes: DataFrame
             F.coalesce(F.col("code"), F.lit(-1)).cast("int").alias("code"),
         )
     )
+
+
+def partition_agreement(members: DataFrame, keys: list[str]) -> DataFrame:
+    """How well two partitions of the same vertices agree, per value of ``keys``.
+
+    members: one row per vertex with its groups ``a`` and ``b``. Returns vertices, the number
+    of groups ``a_groups`` and ``b_groups``, ``same`` (equal up to the groups' names) and
+    ``agreement``, the adjusted Rand index, which is 1 where it has no denominator. Only
+    the sizes of groups and of their overlaps are needed, never pairs of vertices.
+    """
+    def pairs(n):
+        return F.col(n) * (F.col(n) - 1) / 2
+
+    both = members.groupBy(*keys, "a", "b").agg(F.count(F.lit(1)).alias("n"))
+    overlaps = both.groupBy(*keys).agg(
+        F.sum("n").alias("vertices"), F.count(F.lit(1)).alias("overlaps"), F.sum(pairs("n")).alias("in_both")
+    )
+    for side in ("a", "b"):
+        sizes = both.groupBy(*keys, side).agg(F.sum("n").alias("size"))
+        sizes = sizes.groupBy(*keys).agg(F.count(F.lit(1)).alias(f"{side}_groups"), F.sum(pairs("size")).alias(f"in_{side}"))
+        overlaps = overlaps.join(sizes, keys)
+    every, in_a, in_b = pairs("vertices"), F.col("in_a"), F.col("in_b")
+    trivial = (in_a == in_b) & ((in_a == 0) | (in_a == every))
+    expected = in_a * in_b / F.when(every > 0, every)
+    index = F.when(trivial, 1.0).otherwise((F.col("in_both") - expected) / ((in_a + in_b) / 2 - expected))
+    same = (F.col("overlaps") == F.col("a_groups")) & (F.col("overlaps") == F.col("b_groups"))
+    return overlaps.select(*keys, "vertices", "a_groups", "b_groups", same.alias("same"), index.alias("agreement"))
+
+
+def best_overlaps(members: DataFrame, keys: list[str], side: str, other: str, name: str) -> DataFrame:
+    """Per group ``side``: the group ``other`` that shares most vertices with it, ties by the smallest.
+
+    members: one row per shared vertex with both groups. Returns keys, side, ``name``, shared.
+    """
+    shared = members.groupBy(*keys, side, other).agg(F.count(F.lit(1)).alias("shared"))
+    best = F.min_by(F.struct(F.col(other).alias("group"), "shared"), F.struct(-F.col("shared"), F.col(other)))
+    return shared.groupBy(*keys, side).agg(best.alias("best")).select(
+        *keys, side, F.col("best.group").alias(name), F.col("best.shared").alias("shared")
+    )

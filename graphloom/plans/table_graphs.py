@@ -389,10 +389,10 @@ def mapeq_membership(spark, base_dir):
 
 def community_summary(spark, base_dir):
     tg = TableGraphs(spark, base_dir)
-    return _community_summary(tg.mapeq_membership, tg.rank)
+    return community_summary_of(tg.mapeq_membership, tg.rank)
 
 
-def _community_summary(membership, rank):
+def community_summary_of(membership, rank):
     return membership.join(rank, ["graph_id", "node_id"]).groupBy("graph_id", "module").agg(
         F.count(F.lit(1)).alias("count"), F.sum("rank").alias("size")
     )
@@ -400,10 +400,10 @@ def _community_summary(membership, rank):
 
 def community_flows(spark, base_dir):
     tg = TableGraphs(spark, base_dir)
-    return _community_flows(tg.mapeq_membership, tg.edge_flow)
+    return community_flows_of(tg.mapeq_membership, tg.edge_flow)
 
 
-def _community_flows(membership, flow):
+def community_flows_of(membership, flow):
     m = membership.select("graph_id", "node_id", "module")
     return (
         flow.join(m.withColumnRenamed("node_id", "src").withColumnRenamed("module", "source"),
@@ -607,15 +607,15 @@ def default_params(keys: DataFrame) -> DataFrame:
 
 def community_graph_document(spark, base_dir, out_dir: str | None = None):
     """Reduced community graph of each clustered graph as one JSON document; one file each in ``out_dir``."""
-    docs = _documents(TableGraphs(spark, base_dir))
+    docs = community_documents_of(TableGraphs(spark, base_dir))
     if out_dir:
         write_documents(docs, out_dir, ["graph_id"])
     return docs
 
 
-def _documents(tg):
-    summary = _community_summary(tg.mapeq_membership, tg.rank)
-    flows = _community_flows(tg.mapeq_membership, tg.edge_flow)
+def community_documents_of(tg):
+    summary = community_summary_of(tg.mapeq_membership, tg.rank)
+    flows = community_flows_of(tg.mapeq_membership, tg.edge_flow)
     return community_documents(summary, flows, tg.valid_params.select("graph_id"))
 
 
@@ -655,7 +655,7 @@ def table_graph_clustering(spark, base_dir, out_dir: str | None = None, state_di
         write_table(tg.graph_parameters.filter(~F.col("valid")), f"{out_dir}/skipped_graphs")
         write_table(membership, f"{out_dir}/membership")
         write_table(result.trace, f"{out_dir}/codelength_trace")
-        write_documents(_documents(tg), f"{out_dir}/community_graph", ["graph_id"])
+        write_documents(community_documents_of(tg), f"{out_dir}/community_graph", ["graph_id"])
     return membership
 
 
