@@ -1,21 +1,27 @@
 """Language-model scores by logistic mixing of hashed-context bit predictors.
 
-A text is a sequence of bytes, each told bit by bit. Four predictors know how often a
-bit was 0 or 1 after the last 1, 2, 3 and 4 bytes and the bits before it; contexts are
-hashes of these. A mixer adds the predictors' logits with weights chosen by a gate (the
-byte before, the place of the bit and how well the longest context is known), learned
-online from texts whose counts it does not see. An adaptive table then maps each mixed
-probability to the frequency with which it came true.
-
-The counts come from the whole training part of the corpus and grow with it. Texts are
-bundled so that each distinct word and byte sequence of a bundle is looked up once: the
-bundle's keys go to the shard that counts them, and the answers come back.
+A text is a sequence of lower-cased words, each with a blank behind it, and an end, which
+is an empty word. Every byte is told bit by bit. Four predictors know how often a bit was 0
+or 1 after the last 1, 2 and 3 bytes of the word and after its whole beginning. A mixer adds
+their logits with weights chosen by a gate, which tells how well the beginning is known. The
+weights are learned online from words whose counts the predictors do not see. An adaptive
+table then maps each mixed probability to the frequency with which it came true.
+
+Equal words have equal chances, so each distinct word is scored once. Words go to the shard
+of their first three bytes, where all that begin alike are together; it counts them, learns
+its weights and answers each bundle of texts. Shorter contexts reach over shards; they share
+a hashed table of fixed size that every task gets.
+
+What a text is about changes the chances of its words. Training texts are put into classes by
+their most frequent word, which mostly tells the language. For each class the model knows how
+much likelier a word is there; a text's score is the mean over all classes it may belong to.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -24,13 +30,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.llm.text import Texts, fold, mix, read_table, slices, word_hashes
+from graphloom.llm.text import Texts, fold, mix, read_table, slices, span_hashes, word_spans
 from graphloom.session import cut_lineage
 
-BUNDLE_BYTES = 4_000_000
+BUNDLE_BYTES = 2_000_000
 FOLDS = 10
 TUNING_FOLD = 9
-_END = mix(np.array([0x5EED], np.uint64))
+# Bytes of a word that choose its shard; shorter contexts are counted in SLOTS cells.
+HEAD, SLOTS, SEGMENTS = 3, 1 << 20, 16
+BLANK, BEFORE = 32, 1
+# Weight of the whole beginning at first, by how often it was seen (0, 1, 3, 7, ... times).
+TRUST = np.array([0, 0.5, 0.65, 0.75, 0.8, 0.85, 0.9, 0.95, 1, 1])
+# Classes of texts, the part of texts in none, and the occurrences that a word's usual mix counts as.
+CLASSES, NO_CLASS, USUAL = 16, 0.1, 1.0
+_ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def bundled(docs: DataFrame) -> DataFrame:
@@ -71,187 +84,256 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield {name: batch.column(name)[at].as_py() for name in batch.schema.names}
 
 
-def word_tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each text's words and its end token, and where each text's tokens begin."""
-    words, before = word_hashes(texts)
-    return np.insert(words, before[1:], _END[0]), before + np.arange(len(before))
-
-
-def byte_runs(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte (A-Z as a-z) and each end, as the last of five in a row, with the byte
-    before it in front of the key; and where each text's runs begin."""
-    data = texts.data + np.where((texts.data >= 65) & (texts.data <= 90), 32, 0).astype(np.uint8)
-    padded = np.zeros(len(data) + 4 * (len(texts) + 1), np.uint8)
-    place = np.arange(len(data)) + np.repeat(4 * np.arange(1, len(texts) + 1), np.diff(texts.offsets))
-    padded[place] = data
-    ends = texts.offsets[1:] + 4 * np.arange(1, len(texts) + 1)
-    counted = np.zeros(len(padded), bool)
-    counted[place] = True
-    counted[ends[ends < len(padded)]] = True
-    at = np.flatnonzero(counted)
-    key = np.zeros(len(at), np.uint64)
-    for back in (1, 2, 3, 4, 0):
-        key = (key << np.uint64(8)) | padded[at - back]
-    return key, texts.offsets + np.arange(len(texts) + 1)
-
-
-def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct keys, and the place of each key among them."""
-    if len(keys) == 0 or len(keys) >= 1 << 24 or int(keys.max()) >> 40:
-        return np.unique(keys, return_inverse=True)
-    # Key and position fit in one integer, and plain sorting is much faster than an argsort.
-    joined = np.sort((keys << np.uint64(24)) | np.arange(len(keys), dtype=np.uint64))
-    place = (joined & np.uint64((1 << 24) - 1)).astype(np.int64)
-    joined >>= np.uint64(24)
-    first = np.concatenate([[True], joined[1:] != joined[:-1]])
-    inverse = np.empty(len(keys), np.int64)
-    inverse[place] = np.cumsum(first) - 1
-    return joined[first], inverse
-
-
-def _counted(keys: np.ndarray, begins: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys, and how often each occurs in the chosen texts."""
-    every, inverse = np.unique(keys, return_inverse=True)
-    weight = np.repeat(chosen, np.diff(begins))
-    return every, np.bincount(inverse, weights=weight, minlength=len(every)).astype(np.int64)
-
-
-def word_counts(bundles: DataFrame, shards: int) -> DataFrame:
-    """(bundle, part, value, tokens, kinds): training count of each distinct word of a bundle, in
-    the order of the words' hashes; ``tokens`` and ``kinds`` are the part's totals."""
+@dataclass
+class Vocabulary:
+    """The distinct words of some texts by shard, and the texts as runs of word numbers."""
+
+    data: np.ndarray
+    sizes: np.ndarray
+    hashes: np.ndarray
+    shard: np.ndarray
+    tokens: np.ndarray
+    begins: np.ndarray
+
+    def classes(self) -> np.ndarray:
+        """The class of each text, by a hash of its most frequent word."""
+        text = np.repeat(np.arange(len(self.begins) - 1), np.diff(self.begins))
+        pairs, n = np.unique(text * len(self.sizes) + self.tokens, return_counts=True)
+        text, word = np.divmod(pairs, len(self.sizes))
+        order = np.lexsort((word, n, text))
+        top = word[order][np.append(text[order][1:] != text[order][:-1], True)]
+        return (self.hashes[top] % np.uint64(CLASSES)).astype(np.int64)
+
+
+def _spelled(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The bytes of the given spans one after another; places beyond the data give any byte."""
+    place = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+    return data[np.minimum(place, len(data) - 1)]
+
+
+def vocabulary(texts: Texts, shards: int) -> Vocabulary:
+    """Each text's words and its end, and the distinct words spelled with a blank behind."""
+    plain = np.append(texts.data, np.uint8(0))
+    plain += np.where((plain >= 65) & (plain <= 90), 32, 0).astype(np.uint8)
+    starts, ends, before = word_spans(texts)
+    hashes, at, number = np.unique(span_hashes(texts.data, starts, ends), return_index=True, return_inverse=True)
+    start, sizes = np.append(starts[at], 0), np.append(ends[at] - starts[at] + 1, 1)
+    head = np.zeros(len(sizes), np.uint64)
+    for k in range(HEAD):
+        head = (head << np.uint64(8)) | np.where(sizes > k + 1, plain[np.minimum(start + k, len(plain) - 1)], 0).astype(np.uint64)
+    shard = (mix(head) % np.uint64(shards)).astype(np.int64)
+    order = np.argsort(shard, kind="stable")
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    start, sizes = start[order], sizes[order]
+    data = _spelled(plain, start, sizes)
+    data[np.cumsum(sizes) - 1] = BLANK
+    tokens = np.insert(rank[number], before[1:], rank[-1])
+    return Vocabulary(data, sizes, np.append(hashes, np.uint64(0))[order], shard[order], tokens, before + np.arange(len(before)))
+
+
+def _asked(bundles: DataFrame, shards: int) -> DataFrame:
+    """(bundle, part, data, sizes, fitted, tuning, classes): a bundle's distinct words of a shard and
+    their training counts, the last ones by class of text."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             texts, folds = _opened(row)
-            words, n = _counted(*word_tokens(texts), folds != 0)
-            cuts = np.searchsorted(words >> np.uint64(32), np.arange(shards + 1, dtype=np.uint64) * ((1 << 32) // shards + 1))
+            words = vocabulary(texts, shards)
+            size, owner = len(words.sizes), np.repeat(folds, np.diff(words.begins))
+            tuning = np.bincount(words.tokens, owner == TUNING_FOLD, size).astype(np.int32)
+            fitted = np.bincount(words.tokens, (owner != TUNING_FOLD) & (owner != 0), size).astype(np.int32)
+            cell = words.tokens * CLASSES + np.repeat(words.classes(), np.diff(words.begins))
+            classes = np.bincount(cell, owner != 0, size * CLASSES).astype(np.int32)
+            parts, cuts = np.unique(words.shard, return_index=True)
+            cuts = [*cuts.tolist(), size]
+            spans, edges = list(zip(cuts[:-1], cuts[1:])), np.concatenate([[0], np.cumsum(words.sizes)])
             yield pa.RecordBatch.from_pydict({
-                "bundle": [row["bundle"]] * shards,
-                "part": list(range(shards)),
-                "keys": [words[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])],
-                "n": [n[a:b].astype(np.int32).tobytes() for a, b in zip(cuts[:-1], cuts[1:])],
+                "bundle": [row["bundle"]] * len(parts),
+                "part": parts,
+                "data": [words.data[edges[a] : edges[b]].tobytes() for a, b in spans],
+                "sizes": [words.sizes[a:b].astype(np.int32).tobytes() for a, b in spans],
+                "fitted": [fitted[a:b].tobytes() for a, b in spans],
+                "tuning": [tuning[a:b].tobytes() for a, b in spans],
+                "classes": [classes[a * CLASSES : b * CLASSES].tobytes() for a, b in spans],
             })
 
-    def answer(key: tuple, asked: pd.DataFrame) -> pd.DataFrame:
-        keys = [np.frombuffer(k, np.uint64) for k in asked["keys"]]
-        every, inverse = np.unique(np.concatenate(keys), return_inverse=True)
-        n = np.concatenate([np.frombuffer(k, np.int32) for k in asked["n"]])
-        total = np.bincount(inverse, weights=n, minlength=len(every)).astype(np.int64)
-        found = np.split(total[inverse], np.cumsum([len(k) for k in keys])[:-1])
-        return pd.DataFrame({
-            "bundle": asked["bundle"], "part": asked["part"], "value": [f.tobytes() for f in found],
-            "tokens": int(total.sum()), "kinds": int((total > 0).sum()),
-        })
-
-    asked = bundles.select("bundle", "folds", "ends", "data").mapInArrow(
-        ask, "bundle long, part long, keys binary, n binary"
-    )
-    return asked.groupBy("part").applyInPandas(
-        answer, "bundle long, part long, value binary, tokens long, kinds long"
+    return bundles.select("bundle", "folds", "ends", "data").mapInArrow(
+        ask, "bundle long, part long, data binary, sizes binary, fitted binary, tuning binary, classes binary"
     )
 
 
-class BitMixer:
-    """The predictors and the mixer of one preceding byte."""
-
-    ORDERS = 4
-
-    def __init__(self, keys: np.ndarray, fitted: np.ndarray, tuning: np.ndarray):
-        self.byte = (keys & np.uint64(255)).astype(np.int64)
-        self.contexts = [mix((keys >> np.uint64(8 * (self.ORDERS + 1 - k))) + np.uint64(k << 56)) for k in range(1, self.ORDERS + 1)]
-        self.fitted, self.tuning = fitted.astype(np.float64), tuning.astype(np.float64)
-
-    def _inputs(self, bit: int, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Logits of the predictors for one bit, and the gate's choice of weights."""
-        node = np.uint64(1 << bit) | (self.byte >> (8 - bit)).astype(np.uint64)
-        one = (self.byte >> (7 - bit)) & 1
-        logits, gate = [], np.zeros(len(node), np.int64)
-        for context in self.contexts:
-            _, slot = np.unique(context ^ mix(node), return_inverse=True)
-            ones = np.bincount(slot, weights=counts * one)[slot]
-            total = np.bincount(slot, weights=counts)[slot]
-            logits.append(np.log((ones + 0.05) / (total - ones + 0.05)))
-            gate += total > 0
-            gate += total > 20
-        return np.stack([*logits, np.full(len(node), 0.3)], axis=1), gate
-
-    def log2_chances(self) -> np.ndarray:
-        """log2 of the chance of each key's last byte after the four before it."""
-        result = np.zeros(len(self.byte))
-        seen = np.flatnonzero(self.tuning > 0)
-        order = np.random.default_rng(5)
+class ShardWords:
+    """The distinct words that several bundles ask a shard for."""
+
+    def __init__(self, asked: pd.DataFrame):
+        joined = {c: np.frombuffer(b"".join(asked[c]), t) for c, t in
+                  (("data", np.uint8), *((c, np.int32) for c in ("sizes", "fitted", "tuning", "classes")))}
+        sizes = joined["sizes"].astype(np.int64)
+        starts = np.cumsum(sizes) - sizes
+        hashes = span_hashes(joined["data"], starts, starts + sizes, fold_case=False)
+        _, at, self.inverse = np.unique(hashes, return_index=True, return_inverse=True)
+        self.sizes = sizes[at]
+        self.data = _spelled(joined["data"], starts[at], self.sizes)
+        self.fitted, self.tuning = (np.bincount(self.inverse, joined[c], len(at)) for c in ("fitted", "tuning"))
+        cell = (self.inverse[:, None] * CLASSES + np.arange(CLASSES)).ravel()
+        self.classes = np.bincount(cell, joined["classes"], len(at) * CLASSES).reshape(-1, CLASSES)
+
+    def leanings(self, share: np.ndarray) -> np.ndarray:
+        """log10 of how much likelier each word is in each class than in all texts."""
+        n = self.classes.sum(axis=1, keepdims=True)
+        usual = np.where(share > 0, share, 1)
+        return np.where(share > 0, np.log10((self.classes / usual + USUAL) / (n + USUAL)), 0)
+
+
+class WordMixer:
+    """The predictors and the mixer over all bytes of distinct words."""
+
+    def __init__(self, data: np.ndarray, sizes: np.ndarray):
+        self.begins = np.cumsum(sizes) - sizes
+        self.place = np.arange(len(data)) - np.repeat(self.begins, sizes)
+        self.byte = data.astype(np.int64)
+        last, self.contexts = np.zeros(len(data), np.uint64), []
+        for k in range(1, HEAD + 1):
+            before = np.where(self.place >= k, data[np.maximum(np.arange(len(data)) - k, 0)], BEFORE)
+            last = last | (before.astype(np.uint64) << np.uint64(8 * k))
+            self.contexts.append(mix(last + np.uint64(k)))
+        self.beginning = span_hashes(data, np.repeat(self.begins, sizes), np.arange(len(data)), fold_case=False)
+
+    def _bit(self, bit: int) -> tuple[np.ndarray, np.ndarray]:
+        """The bits of the byte told before this one, and this one."""
+        return mix(np.uint64(1 << bit) | (self.byte >> (8 - bit)).astype(np.uint64)), (self.byte >> (7 - bit)) & 1
+
+    def shared_counts(self, counts: np.ndarray) -> np.ndarray:
+        """How often a 0 and a 1 came in each cell of the table of short contexts."""
+        table = np.zeros(2 * SLOTS)
         for bit in range(8):
-            one = ((self.byte >> (7 - bit)) & 1).astype(np.float64)
-            x, gate = self._inputs(bit, self.fitted)
-            weights = np.full((2 * self.ORDERS + 1, x.shape[1]), 0.3)
-            for step in range(3):
-                for rows in np.array_split(order.permutation(seen), max(1, len(seen) // 64)):
-                    if len(rows):
-                        p = 1 / (1 + np.exp(-(x[rows] * weights[gate[rows]]).sum(axis=1).clip(-30, 30)))
-                        pull = np.sqrt(self.tuning[rows]) * (one[rows] - p)
-                        np.add.at(weights, gate[rows], 0.02 / (1 + step) * pull[:, None] * x[rows].clip(-8, 8))
-            refine = self._refined(x, gate, weights, one)
-            x, gate = self._inputs(bit, self.fitted + self.tuning)
-            mixed = (x * weights[gate]).sum(axis=1).clip(-12, 12)
-            p = (1 / (1 + np.exp(-mixed)) + refine[gate, (mixed + 12.5).astype(np.int64)]) / 2
+            told, one = self._bit(bit)
+            cells = np.concatenate([2 * _cell(c, told) + one for c in self.contexts])
+            table += np.bincount(cells, np.tile(counts, HEAD), 2 * SLOTS)
+        return table.reshape(SLOTS, 2)
+
+    def log2_chances(self, fitted: np.ndarray, tuning: np.ndarray, table: np.ndarray) -> np.ndarray:
+        """log2 of the chance of each byte after those before it in its word."""
+        result, seen = np.zeros(len(self.byte)), np.flatnonzero(tuning > 0)
+        order = np.random.default_rng(5).permutation(seen)
+        for bit in range(8):
+            told, one = self._bit(bit)
+            shared = [table[_cell(c, told)].astype(np.float64) for c in self.contexts]
+            _, slot = np.unique(self.beginning ^ told, return_inverse=True)
+
+            def inputs(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                own = np.stack([np.bincount(slot, counts * (one == b))[slot] for b in (0, 1)], axis=1)
+                own = np.where((self.place < HEAD)[:, None], shared[-1], own)
+                known = np.minimum(np.log2(own.sum(axis=1) + 1), len(TRUST) - 1).astype(np.int64)
+                logits = [np.log((c[:, 1] + 0.05) / (c[:, 0] + 0.05)) for c in (*shared, own)]
+                return np.stack([*logits, np.full(len(slot), 0.3)], axis=1), known
+
+            x, gate = inputs(fitted)
+            rest = 1 - TRUST
+            weights = np.stack([0 * rest, 0.3 * rest, 0.7 * rest, TRUST, 0 * rest], axis=1)
+            for rows in np.array_split(order, max(1, min(len(seen) // 64, 200))) if len(seen) else ():
+                p = _squash((x[rows] * weights[gate[rows]]).sum(axis=1))
+                pull = np.sqrt(tuning[rows]) * (one[rows] - p)
+                step = np.zeros_like(weights)
+                np.add.at(step, gate[rows], pull[:, None] * x[rows].clip(-8, 8))
+                weights += 0.02 * step / np.maximum(np.bincount(gate[rows], np.sqrt(tuning[rows]), len(weights)), 1)[:, None]
+            refined = _came_true((x * weights[gate]).sum(axis=1), gate, tuning, one, len(weights))
+            x, gate = inputs(fitted + tuning)
+            mixed = (x * weights[gate]).sum(axis=1)
+            p = (3 * _squash(mixed) + refined[gate, _step(mixed)]) / 4
             result += np.log2(np.where(one > 0, p, 1 - p))
         return result
 
-    def _refined(self, x: np.ndarray, gate: np.ndarray, weights: np.ndarray, one: np.ndarray) -> np.ndarray:
-        """How often a mixed probability came true, per gate and step of its logit."""
-        step = ((x * weights[gate]).sum(axis=1).clip(-12, 12) + 12.5).astype(np.int64)
-        prior = 1 / (1 + np.exp(-np.arange(-12, 13)))
-        ones, total = 8 * np.tile(prior, (len(weights), 1)), np.full((len(weights), 25), 8.0)
-        np.add.at(ones, (gate, step), self.tuning * one)
-        np.add.at(total, (gate, step), self.tuning)
-        return ones / total
 
+def _cell(context: np.ndarray, told: np.ndarray) -> np.ndarray:
+    return (((context ^ told) * _ODD) >> np.uint64(44)).astype(np.int64)
 
-def byte_chances(bundles: DataFrame) -> DataFrame:
-    """(bundle, part, value): log2 chance of each distinct byte run of a bundle, in key order."""
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            texts, folds = _opened(row)
-            keys, begins = byte_runs(texts)
-            every, inverse = distinct(keys)
-            n = [np.bincount(inverse, np.repeat(f, np.diff(begins)), len(every)).astype(np.int32)
-                 for f in ((folds != 0) & (folds != TUNING_FOLD), folds == TUNING_FOLD)]
-            cuts = np.searchsorted(every, np.arange(257, dtype=np.uint64) << np.uint64(32))
-            spans = [(k, a, b) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-            yield pa.RecordBatch.from_pydict({
-                "bundle": [row["bundle"]] * len(spans),
-                "part": [k for k, _, _ in spans],
-                "keys": [every[a:b].tobytes() for _, a, b in spans],
-                "fitted": [n[0][a:b].tobytes() for _, a, b in spans],
-                "tuning": [n[1][a:b].tobytes() for _, a, b in spans],
-            })
+def _squash(logit: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-logit.clip(-14, 14)))
 
-    def learn(key: tuple, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, n = np.zeros(0, np.uint64), np.zeros((2, 0))
-        for frame in frames:  # merged as they come: memory holds distinct runs only
-            more = np.concatenate([keys, *(np.frombuffer(k, np.uint64) for k in frame["keys"])])
-            new = [np.concatenate([old, *(np.frombuffer(k, np.int32) for k in frame[c])]) for old, c in zip(n, ("fitted", "tuning"))]
-            keys, inverse = np.unique(more, return_inverse=True)
-            n = np.stack([np.bincount(inverse, weights=c, minlength=len(keys)) for c in new])
-        chances = BitMixer(keys, *n).log2_chances().astype(np.float32)
-        yield pd.DataFrame({"part": [key[0]], "known": [keys.tobytes()], "chances": [chances.tobytes()]})
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            known, keys = (np.frombuffer(row[c], np.uint64) for c in ("known", "keys"))
-            value = np.frombuffer(row["chances"], np.float32)[np.searchsorted(known, keys)]
-            yield pa.RecordBatch.from_pydict({"bundle": [row["bundle"]], "part": [row["part"]], "value": [value.tobytes()]})
-
-    asked = cut_lineage(
-        bundles.select("bundle", "folds", "ends", "data").mapInArrow(
-            ask, "bundle long, part long, keys binary, fitted binary, tuning binary"
-        )
-    )
-    models = cut_lineage(asked.groupBy("part").applyInPandas(learn, "part long, known binary, chances binary"))
-    return asked.select("bundle", "part", "keys").join(models, "part").mapInArrow(
-        answer, "bundle long, part long, value binary"
-    )
+
+def _step(logit: np.ndarray) -> np.ndarray:
+    return (2 * logit.clip(-14, 14) + 28.5).astype(np.int64)
+
+
+def _came_true(mixed: np.ndarray, gate: np.ndarray, n: np.ndarray, one: np.ndarray, gates: int) -> np.ndarray:
+    """How often a 1 came, per gate and step of the mixed logit; the logit's own chance counts as some cases."""
+    cell = gate * 57 + _step(mixed)
+    prior = np.tile(_squash((np.arange(57) - 28) / 2), gates)
+    ones, every = (np.bincount(cell, w, gates * 57) for w in (n * one, n))
+    return ((ones + 30 * prior) / (every + 30)).reshape(gates, 57)
+
+
+def _shared_counts(asked: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The counts of short contexts and the classes' shares of words over the whole training part.
+
+    Both have a fixed size.
+    """
+
+    def count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        words = ShardWords(rows)
+        n = np.repeat(words.fitted + words.tuning, words.sizes)
+        parts = WordMixer(words.data, words.sizes).shared_counts(n).astype(np.float32).reshape(SEGMENTS, -1)
+        cells = [np.flatnonzero(p) for p in parts]
+        parts, cells = [*parts, words.classes.sum(axis=0).astype(np.float32)], [*cells, np.arange(CLASSES)]
+        return pd.DataFrame({
+            "segment": range(SEGMENTS + 1), "cells": [c.astype(np.int32).tobytes() for c in cells],
+            "n": [p[c].tobytes() for p, c in zip(parts, cells)],
+        })
+
+    def add(key: tuple, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(2 * SLOTS // SEGMENTS)
+        for frame in frames:
+            for cells, n in zip(frame["cells"], frame["n"]):
+                total[np.frombuffer(cells, np.int32)] += np.frombuffer(n, np.float32)
+        yield pd.DataFrame({"segment": [key[0]], "n": [total.astype(np.float32).tobytes()]})
+
+    counts = asked.groupBy("part").applyInPandas(count, "segment int, cells binary, n binary")
+    rows = counts.groupBy("segment").applyInPandas(add, "segment int, n binary").collect()
+    if not rows:
+        return np.zeros((SLOTS, 2), np.float32), np.zeros(CLASSES)
+    *table, classes = (np.frombuffer(r.n, np.float32) for r in sorted(rows, key=lambda r: r.segment))
+    return np.concatenate(table).reshape(-1, 2), classes[:CLASSES] / max(classes.sum(), 1)
+
+
+def word_chances(bundles: DataFrame, shards: int) -> tuple[DataFrame, np.ndarray]:
+    """What each bundle needs to know of its words, and the classes' shares of all words.
+
+    (bundle, part, n, chance, leanings, tokens, kinds): training count, log10 chance and leaning to
+    each class of a bundle's distinct words of a shard; ``tokens`` and ``kinds`` are the shard's totals.
+    """
+
+    def answer(key: tuple, asked: pd.DataFrame) -> pd.DataFrame:
+        words = ShardWords(asked)
+        mixer = WordMixer(words.data, words.sizes)
+        fitted, tuning = (np.repeat(n, words.sizes) for n in (words.fitted, words.tuning))
+        chance = np.add.reduceat(mixer.log2_chances(fitted, tuning, table.value), mixer.begins) * math.log10(2)
+        total = words.fitted + words.tuning
+        cuts = np.cumsum([len(s) // 4 for s in asked["sizes"]])[:-1]
+        found = total.astype(np.int64), chance, words.leanings(share).astype(np.float16)
+        n, chances, leanings = (np.split(v[words.inverse], cuts) for v in found)
+        return pd.DataFrame({
+            "bundle": asked["bundle"], "part": asked["part"], "n": [v.tobytes() for v in n],
+            "chance": [v.tobytes() for v in chances],
+            "leanings": [v.tobytes() for v in leanings], "tokens": int(total.sum()), "kinds": int((total > 0).sum()),
+        })
+
+    asked = cut_lineage(_asked(bundles, shards))
+    counts, share = _shared_counts(asked)
+    table = bundles.sparkSession.sparkContext.broadcast(counts)
+    schema = "bundle long, part long, n binary, chance binary, leanings binary, tokens long, kinds long"
+    answers = cut_lineage(asked.groupBy("part").applyInPandas(answer, schema))
+    table.destroy()
+    return answers, share
+
+
+def _mean_chance(fits: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """log10 of the mean of 10**fits over the classes, and of 1 for a text in none."""
+    fits = np.column_stack([fits, np.zeros(len(fits))])
+    most = fits.max(axis=1)
+    return most + np.log10(10 ** (fits - most[:, None]) @ np.append((1 - NO_CLASS) * share, NO_CLASS))
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -264,46 +346,38 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     bundles = cut_lineage(bundled(docs))
     shards = 8 * math.ceil(math.sqrt(max(bundles.count(), 1)))
-    words = cut_lineage(word_counts(bundles, shards))
+    words, share = word_chances(bundles, shards)
     totals = words.groupBy("part").agg(F.max("tokens").alias("tokens"), F.max("kinds").alias("kinds"))
     tokens, kinds = totals.agg(F.sum("tokens"), F.sum("kinds")).first()
     tokens, kinds = tokens or 0, kinds or 0
-
-    def gathered(answers: DataFrame, name: str) -> DataFrame:
-        parts = F.array_sort(F.collect_list(F.struct("part", "value")))
-        return answers.groupBy("bundle").agg(F.transform(parts, lambda p: p["value"]).alias(name))
+    answers = words.groupBy("bundle").agg(F.array_sort(F.collect_list(F.struct("part", "n", "chance", "leanings"))).alias("words"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             texts, folds = _opened(row)
-            keys, begins = word_tokens(texts)
-            _, inverse = np.unique(keys, return_inverse=True)
-            c = np.frombuffer(b"".join(row["words"]), np.int64)[inverse]
-            base = np.log10((c + 0.1) / (tokens + 0.1 * (kinds + 1)))
-            runs, first = byte_runs(texts)
-            _, inverse = distinct(runs)
-            bits = np.frombuffer(b"".join(row["runs"]), np.float32)[inverse].astype(np.float64)
-            bits = np.add.reduceat(bits, first[:-1])
-            size = np.diff(texts.offsets)
+            words = vocabulary(texts, shards)
+            n = np.frombuffer(b"".join(w["n"] for w in row["words"]), np.int64)[words.tokens]
+            chance = np.frombuffer(b"".join(w["chance"] for w in row["words"]))[words.tokens]
+            base = np.log10((n + 0.1) / (tokens + 0.1 * (kinds + 1)))
+            begins, size = words.begins[:-1], np.diff(texts.offsets)
+            leanings = np.frombuffer(b"".join(w["leanings"] for w in row["words"]), np.float16).reshape(-1, CLASSES)
+            fits = np.add.reduceat(leanings.astype(np.float32)[words.tokens], begins, axis=0)
+            score = np.add.reduceat(chance, begins) + _mean_chance(fits.astype(np.float64), share)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": row["ids"],
                 "held_out": folds == 0,
-                "n_tokens": np.diff(begins),
-                "n_known": np.add.reduceat((c > 0).astype(np.int64), begins[:-1]),
+                "n_tokens": np.diff(words.begins),
+                "n_known": np.add.reduceat((n > 0).astype(np.int64), begins),
                 "train_tokens": np.full(len(size), tokens),
-                "base_score": np.add.reduceat(base, begins[:-1]),
-                "score": bits * math.log10(2),
-                "bits_per_byte": pa.array(-bits / np.maximum(size, 1), mask=size == 0),
+                "base_score": np.add.reduceat(base, begins),
+                "score": score,
+                "bits_per_byte": pa.array(-score / math.log10(2) / np.maximum(size, 1), mask=size == 0),
             })
 
-    return (
-        bundles.join(gathered(words, "words"), "bundle")
-        .join(gathered(byte_chances(bundles), "runs"), "bundle")
-        .mapInArrow(
-            run,
-            "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
-            "score double, bits_per_byte double",
-        )
+    return bundles.join(answers, "bundle").mapInArrow(
+        run,
+        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, "
+        "score double, bits_per_byte double",
     )
 
 

@@ -168,13 +168,13 @@ def _nodes(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
 
     return pa.table({
         "conv_id": smallest, "depth": d, "path": path_to[node],
-        "parent_conv_id": pa.array(smallest[parent], mask=~has_parent),
-        "parent_path": pa.array(path_to[node][parent], mask=~has_parent),
+        "parent_conv_id": pa.array(smallest[parent], type=pa.int64(), mask=~has_parent),
+        "parent_path": pa.array(path_to[node][parent], type=pa.int64(), mask=~has_parent),
         "open": is_open, "open_parent": has_parent & is_open[parent],
         "n_convs": r - l + 1, "n_children": children, "n_leaves": leaves, "saved_tokens": saved,
         "part": np.full(len(node), key[0].as_py()),
         "ends": pa.array([e if o and e else None for e, o in zip(ends, is_open)], pa.binary()),
-        "ends_sha256": [None if o else hashlib.sha256(e).hexdigest() for e, o in zip(ends, is_open)],
+        "ends_sha256": pa.array([None if o else hashlib.sha256(e).hexdigest() for e, o in zip(ends, is_open)], pa.string()),
     })
 
 

@@ -114,8 +114,8 @@ def tf_idf(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return values / np.where(norm > 0, norm, 1)
 
 
-def sample_features(docs: DataFrame, label: str, count: Counter, idf: np.ndarray) -> tuple[np.ndarray, list]:
-    """Features and labels of a bounded sample, in the order of the document ids."""
+def described(docs: DataFrame, label: str, count: Counter, idf: np.ndarray) -> DataFrame:
+    """(doc_id, label, features): the features of each row as 16-bit floats."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,11 +127,10 @@ def sample_features(docs: DataFrame, label: str, count: Counter, idf: np.ndarray
                     ["doc_id", "label", "features"],
                 )
 
-    rows = (
-        docs.select("doc_id", F.col(label).cast("string").alias("label"), "text")
-        .mapInArrow(describe, "doc_id long, label string, features binary")
-        .toArrow()
-        .sort_by("doc_id")
-    )
-    features = [np.frombuffer(r.as_py(), np.float16) for r in rows["features"]]
-    return np.array(features, np.float32).reshape(len(features), len(idf)), rows["label"].to_pylist()
+    rows = docs.select("doc_id", F.col(label).cast("string").alias("label"), "text")
+    return rows.mapInArrow(describe, "doc_id long, label string, features binary")
+
+
+def opened(column: pa.Array | pa.ChunkedArray, kind: type, width: int) -> np.ndarray:
+    """The rows of a binary column as a matrix."""
+    return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(-1, width)

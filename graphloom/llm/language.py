@@ -12,10 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.llm.features import inverse_frequency, letter_grams, sample_features, tf_idf
+from graphloom.llm.features import described, inverse_frequency, letter_grams, opened, tf_idf
 from graphloom.llm.text import fold, read_table, slices
 
 BITS = 12
@@ -36,10 +36,10 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def follow_leader(
-    x: np.ndarray, y: np.ndarray, classes: int, alpha: float = 0.5, beta: float = 1.0,
+    x: np.ndarray, y: np.ndarray, rows: np.ndarray, classes: int, alpha: float = 0.5, beta: float = 1.0,
     l1: float = 0.02, l2: float = 0.1, epochs: int = 6, batch: int = 16,
 ) -> np.ndarray:
-    """Weights (features x classes) after ``epochs`` passes over the rows in mixed order."""
+    """Weights (features x classes) after ``epochs`` passes over the given rows in mixed order."""
     z = np.zeros((x.shape[1], classes), np.float32)
     n = np.zeros_like(z)
 
@@ -50,11 +50,11 @@ def follow_leader(
     order = np.random.default_rng(7)
     target = np.eye(classes, dtype=np.float32)[y]
     for _ in range(epochs):
-        rows = order.permutation(len(x))
-        for at in range(0, len(x), batch):
-            some = rows[at : at + batch]
-            w = leader()
-            gradient = x[some].T @ (_softmax(x[some] @ w) - target[some])
+        mixed = order.permutation(rows)
+        for at in range(0, len(mixed), batch):
+            some = mixed[at : at + batch]
+            w, seen = leader(), x[some].astype(np.float32)
+            gradient = seen.T @ (_softmax(seen @ w) - target[some])
             change = (np.sqrt(n + gradient**2) - np.sqrt(n)) / alpha
             z += gradient - change * w
             n += gradient**2
@@ -73,22 +73,24 @@ def fit_temperature(logits: np.ndarray, y: np.ndarray) -> float:
 def train(docs: DataFrame, per_language: int = 1000) -> LanguageModel | None:
     """Learn from ``docs`` (doc_id, text, lang); None if no row has a language.
 
-    Document frequencies cover all rows; the regression is fitted on at most
-    ``per_language`` rows of each language, chosen by a hash of their ids.
+    Document frequencies cover all rows; the regression is fitted on ``per_language`` rows
+    of each language on average, or all if it has fewer, chosen by a hash of their ids.
     """
     count = letter_grams(BITS)
     idf = inverse_frequency(docs, count, BITS)
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = docs.filter("lang is not null").select("doc_id", "lang", rank.alias("rank"))
-    chosen = chosen.filter(F.col("rank") <= per_language).select("doc_id")
-    x, labels = sample_features(docs.filter("lang is not null").join(chosen, "doc_id"), "lang", count, idf)
+    known = docs.filter("lang is not null").select("doc_id", "text", "lang")
+    share = known.groupBy("lang").agg((per_language / F.count("*")).alias("share"))
+    chosen = known.join(share, "lang").filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.col("share") * (1 << 30))
+    rows = described(chosen, "lang", count, idf).toArrow().sort_by("doc_id")
+    labels = rows["label"].to_pylist()
     if not labels:
         return None
+    x = opened(rows["features"], np.float16, len(idf))
     languages = sorted(set(labels))
     y = np.searchsorted(languages, labels)
     apart = np.random.default_rng(3).random(len(y)) < 0.2
-    weights = follow_leader(x[~apart], y[~apart], len(languages))
-    return LanguageModel(languages, idf, weights, fit_temperature(x[apart] @ weights, y[apart]))
+    weights = follow_leader(x, y, np.flatnonzero(~apart), len(languages))
+    return LanguageModel(languages, idf, weights, fit_temperature(x[apart].astype(np.float32) @ weights, y[apart]))
 
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:

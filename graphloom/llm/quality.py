@@ -16,8 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.llm.features import inverse_frequency, sample_features, tf_idf, word_and_shape_grams
+from graphloom.llm.features import described, inverse_frequency, opened, tf_idf, word_and_shape_grams
 from graphloom.llm.text import fold, read_table, slices
+from graphloom.session import cut_lineage
 
 BITS = 12
 PREDICTED_FROM = 0.3
@@ -36,16 +37,41 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.where(norm > 1e-9, norm, 1)
 
 
-def _leading(x: np.ndarray, dimensions: int) -> np.ndarray:
-    """The leading right singular vectors of ``x`` as columns, by subspace iteration."""
-    basis = np.random.default_rng(0).normal(size=(x.shape[1], 2 * dimensions)).astype(np.float32)
+def _times_gram(rows: DataFrame, basis: np.ndarray) -> np.ndarray:
+    """X'X times ``basis`` for the features X of ``rows``; each task sends one such product."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros_like(basis)
+        for batch in batches:
+            x = opened(batch.column("features"), np.float16, len(basis)).astype(np.float32)
+            total += x.T @ (x @ basis)
+        yield pa.RecordBatch.from_pydict({"product": [total.tobytes()]})
+
+    products = rows.select("features").mapInArrow(multiply, "product binary").collect()
+    return sum((np.frombuffer(r.product, np.float32).reshape(basis.shape) for r in products), np.zeros_like(basis))
+
+
+def _leading(rows: DataFrame, cells: int, dimensions: int) -> np.ndarray:
+    """The leading right singular vectors of the rows' features as columns, by subspace iteration."""
+    basis = np.random.default_rng(0).normal(size=(cells, 2 * dimensions)).astype(np.float32)
     for _ in range(8):
-        basis = np.linalg.qr(x.T @ (x @ basis))[0]
-    inside = x @ basis
-    _, vectors = np.linalg.eigh(inside.T @ inside)
+        basis = np.linalg.qr(_times_gram(rows, basis))[0]
+    _, vectors = np.linalg.eigh(basis.T @ _times_gram(rows, basis))
     return np.ascontiguousarray(basis @ vectors[:, ::-1][:, :dimensions]).astype(np.float32)
 
 
+def _projected(rows: DataFrame, projection: np.ndarray) -> pa.Table:
+    """(doc_id, label, vector) of the rows in the order of their ids."""
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = opened(batch.column("features"), np.float16, len(projection)).astype(np.float32)
+            vectors = pa.array([v.tobytes() for v in x @ projection], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), vectors], ["doc_id", "label", "vector"])
+
+    return rows.mapInArrow(project, "doc_id long, label string, vector binary").toArrow().sort_by("doc_id")
+
+
 def learn(docs: DataFrame, labels: DataFrame, most: int = 8192, dimensions: int = 48) -> Neighbours | None:
     """Latent vectors of labelled rows; None if there are none.
 
@@ -57,11 +83,15 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = 8192, dimensions: int
     idf = inverse_frequency(docs, count, BITS)
     voters = labels.filter("quality in (0, 1)").select("doc_id", "quality").dropDuplicates(["doc_id"])
     voters = voters.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    x, names = sample_features(docs.select("doc_id", "text").join(voters, "doc_id"), "quality", count, idf)
-    if not names:
+    rows = described(docs.select("doc_id", "text").join(voters, "doc_id"), "quality", count, idf)
+    # A bounded table, in few parts since each sends a product of the basis.
+    rows = cut_lineage(rows.repartition(8, "doc_id").sortWithinPartitions("doc_id"))
+    if rows.isEmpty():
         return None
-    projection = _leading(x, dimensions)
-    return Neighbours(idf, projection, _unit(x @ projection), np.array(names, np.float32))
+    projection = _leading(rows, len(idf), dimensions)
+    found = _projected(rows, projection)
+    vectors = opened(found["vector"], np.float32, dimensions)
+    return Neighbours(idf, projection, _unit(vectors), np.array(found["label"].to_pylist(), np.float32))
 
 
 def vote(known: Neighbours, features: np.ndarray, nearest: int = 24) -> np.ndarray:
