@@ -14,7 +14,8 @@ a hashed table of fixed size that every task gets.
 
 What a text is about changes the chances of its words. Training texts are put into classes by
 their most frequent word, which mostly tells the language. For each class the model knows how
-much likelier a word is there; a text's score is the mean over all classes it may belong to.
+much likelier a word is there; a text's score is the mean over all classes it may belong to. In
+every class the chances of all words are scaled to a sum of 1.
 """
 
 from __future__ import annotations
@@ -301,8 +302,9 @@ def _shared_counts(asked: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def word_chances(bundles: DataFrame, shards: int) -> tuple[DataFrame, np.ndarray]:
     """What each bundle needs to know of its words, and the classes' shares of all words.
 
-    (bundle, part, n, chance, leanings, tokens, kinds): training count, log10 chance and leaning to
-    each class of a bundle's distinct words of a shard; ``tokens`` and ``kinds`` are the shard's totals.
+    (bundle, part, n, chance, leanings, tokens, kinds, surplus): training count, log10 chance and leaning
+    to each class of a bundle's distinct words of a shard; ``tokens`` and ``kinds`` are the shard's totals,
+    ``surplus`` is what its leanings add to the sum of all words' chances in each class.
     """
 
     def answer(key: tuple, asked: pd.DataFrame) -> pd.DataFrame:
@@ -312,18 +314,21 @@ def word_chances(bundles: DataFrame, shards: int) -> tuple[DataFrame, np.ndarray
         chance = np.add.reduceat(mixer.log2_chances(fitted, tuning, table.value), mixer.begins) * math.log10(2)
         total = words.fitted + words.tuning
         cuts = np.cumsum([len(s) // 4 for s in asked["sizes"]])[:-1]
-        found = total.astype(np.int64), chance, words.leanings(share).astype(np.float16)
+        leanings = words.leanings(share).astype(np.float16)
+        surplus = 10**chance @ (10 ** leanings.astype(np.float64) - 1)
+        found = total.astype(np.int64), chance, leanings
         n, chances, leanings = (np.split(v[words.inverse], cuts) for v in found)
         return pd.DataFrame({
             "bundle": asked["bundle"], "part": asked["part"], "n": [v.tobytes() for v in n],
             "chance": [v.tobytes() for v in chances],
             "leanings": [v.tobytes() for v in leanings], "tokens": int(total.sum()), "kinds": int((total > 0).sum()),
+            "surplus": [surplus] * len(asked),
         })
 
     asked = cut_lineage(_asked(bundles, shards))
     counts, share = _shared_counts(asked)
     table = bundles.sparkSession.sparkContext.broadcast(counts)
-    schema = "bundle long, part long, n binary, chance binary, leanings binary, tokens long, kinds long"
+    schema = "bundle long, part long, n binary, chance binary, leanings binary, tokens long, kinds long, surplus array<double>"
     answers = cut_lineage(asked.groupBy("part").applyInPandas(answer, schema))
     table.destroy()
     return answers, share
@@ -347,9 +352,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     bundles = cut_lineage(bundled(docs))
     shards = 8 * math.ceil(math.sqrt(max(bundles.count(), 1)))
     words, share = word_chances(bundles, shards)
-    totals = words.groupBy("part").agg(F.max("tokens").alias("tokens"), F.max("kinds").alias("kinds"))
-    tokens, kinds = totals.agg(F.sum("tokens"), F.sum("kinds")).first()
-    tokens, kinds = tokens or 0, kinds or 0
+    of_part = [F.any_value(c).alias(c) for c in ("tokens", "kinds", "surplus")]
+    surplus = [F.sum(F.get("surplus", F.lit(k))) for k in range(CLASSES)]
+    totals = words.groupBy("part").agg(*of_part).agg(F.sum("tokens"), F.sum("kinds"), *surplus).first()
+    tokens, kinds, *surplus = (v or 0 for v in totals)
+    scale = np.log10(1 + np.array(surplus))
     answers = words.groupBy("bundle").agg(F.array_sort(F.collect_list(F.struct("part", "n", "chance", "leanings"))).alias("words"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -362,7 +369,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
             begins, size = words.begins[:-1], np.diff(texts.offsets)
             leanings = np.frombuffer(b"".join(w["leanings"] for w in row["words"]), np.float16).reshape(-1, CLASSES)
             fits = np.add.reduceat(leanings.astype(np.float32)[words.tokens], begins, axis=0)
-            score = np.add.reduceat(chance, begins) + _mean_chance(fits.astype(np.float64), share)
+            fits = fits - np.diff(words.begins)[:, None] * scale
+            score = np.add.reduceat(chance, begins) + _mean_chance(fits, share)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": row["ids"],
                 "held_out": folds == 0,

@@ -312,13 +312,23 @@ def test_word_scores_match_counts(docs, texts):
     assert long.bits_per_byte < 4
 
 
-def test_bit_chances_of_a_context_sum_to_one():
+def test_chances_of_all_next_bytes_sum_to_one():
     rng = np.random.default_rng(0)
-    last = np.arange(256, dtype=np.uint64)
-    keys = np.concatenate([(np.uint64(c) << np.uint64(8)) | last for c in (0x6162636400 >> 8, 0x6162636500 >> 8)])
-    mixer = context_mixing.BitMixer(keys, rng.integers(0, 9, len(keys)), rng.integers(0, 3, len(keys)))
-    chances = np.exp2(mixer.log2_chances()).reshape(2, 256).sum(axis=1)
-    assert chances == pytest.approx([1, 1])
+    words = np.array([[*begin, last] for begin in (b"ab", b"xy") for last in range(256)], np.uint8)
+    sizes = np.full(len(words), 3)
+    fitted, tuning = (np.repeat(rng.integers(0, most, len(words)), sizes) for most in (9, 3))
+    mixer = context_mixing.WordMixer(words.ravel(), sizes)
+    chances = np.exp2(mixer.log2_chances(fitted, tuning, mixer.shared_counts(fitted + tuning)))
+    assert chances.reshape(2, 256, 3)[:, :, 2].sum(axis=1) == pytest.approx([1, 1])
+
+
+def test_unseen_texts_score_better_than_by_word_counts(spark):
+    rng = random.Random(8)
+    words = [["".join(rng.choices(letters, k=rng.randint(2, 7))) for _ in range(3000)] for letters in ("abcdeo", "uvxyzeo")]
+    common = [1 / k for k in range(1, 3001)]
+    rows = [(k, " ".join(rng.choices(words[k % 2], common, k=200))) for k in range(1000)]
+    got = context_mixing.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).filter("held_out").toPandas()
+    assert len(got) > 50 and (got["score"] > got["base_score"]).mean() > 0.9
 
 
 def test_operators_take_empty_tables(docs):
