@@ -21,12 +21,13 @@ every class the chances of all words are scaled to a sum of 1.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +48,26 @@ CLASSES, NO_CLASS, USUAL = 16, 0.1, 1.0
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.tobytes(), 1)
+
+
+def _unpacked(packed: Iterable[bytes], dtype: type) -> list[np.ndarray]:
+    return [np.frombuffer(zstandard.decompress(p), dtype) for p in packed]
+
+
+def _packed_cells(cells: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:
+    """Ascending cell numbers, as steps from one to the next, and their counts."""
+    return _packed(np.diff(cells, prepend=0).astype(np.int32)), _packed(counts.astype(np.int64))
+
+
+def _unpacked_cells(cells: Iterable[bytes], counts: Iterable[bytes], kinds: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The cells of several rows in one numbering, where each row takes ``kinds`` words, and their counts."""
+    before = np.cumsum([0, *kinds[:-1]]) * CLASSES
+    cells = [np.cumsum(steps, dtype=np.int64) + at for steps, at in zip(_unpacked(cells, np.int32), before)]
+    return np.concatenate(cells), np.concatenate(_unpacked(counts, np.int64))
+
+
 def bundled(docs: DataFrame) -> DataFrame:
     """Some megabytes of texts per row: (bundle, ids, folds, ends, data)."""
 
@@ -55,7 +76,7 @@ def bundled(docs: DataFrame) -> DataFrame:
 
         def close() -> pa.RecordBatch:
             ids, folds, ends, data = (np.concatenate(c) for c in zip(*waiting))
-            row = {"bundle": number, "ids": ids, "folds": folds, "ends": np.cumsum(ends), "data": data.tobytes()}
+            row = {"bundle": number, "ids": ids, "folds": folds, "ends": np.cumsum(ends), "data": _packed(data)}
             return pa.RecordBatch.from_pandas(pd.DataFrame([row]), preserve_index=False)
 
         for batch in batches:
@@ -76,7 +97,8 @@ def bundled(docs: DataFrame) -> DataFrame:
 
 def _opened(row: dict) -> tuple[Texts, np.ndarray]:
     ends = np.asarray(row["ends"], np.int64)
-    return Texts(0, np.frombuffer(row["data"], np.uint8), np.concatenate([[0], ends])), np.asarray(row["folds"])
+    (data,) = _unpacked([row["data"]], np.uint8)
+    return Texts(0, data, np.concatenate([[0], ends])), np.asarray(row["folds"])
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -134,8 +156,8 @@ def vocabulary(texts: Texts, shards: int) -> Vocabulary:
 
 
 def _asked(bundles: DataFrame, shards: int) -> DataFrame:
-    """(bundle, part, data, sizes, fitted, tuning, classes): a bundle's distinct words of a shard and
-    their training counts, the last ones by class of text."""
+    """(bundle, part, data, tuning, cells, counts): a bundle's distinct words of a shard, their
+    counts in the tuning part, and all training counts by word and class of text, without zeros."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
@@ -143,24 +165,24 @@ def _asked(bundles: DataFrame, shards: int) -> DataFrame:
             words = vocabulary(texts, shards)
             size, owner = len(words.sizes), np.repeat(folds, np.diff(words.begins))
             tuning = np.bincount(words.tokens, owner == TUNING_FOLD, size).astype(np.int32)
-            fitted = np.bincount(words.tokens, (owner != TUNING_FOLD) & (owner != 0), size).astype(np.int32)
             cell = words.tokens * CLASSES + np.repeat(words.classes(), np.diff(words.begins))
-            classes = np.bincount(cell, owner != 0, size * CLASSES).astype(np.int32)
+            cells, counts = np.unique(cell[owner != 0], return_counts=True)
             parts, cuts = np.unique(words.shard, return_index=True)
             cuts = [*cuts.tolist(), size]
             spans, edges = list(zip(cuts[:-1], cuts[1:])), np.concatenate([[0], np.cumsum(words.sizes)])
+            at = np.searchsorted(cells, np.array(cuts) * CLASSES)
+            found = [_packed_cells(cells[x:y] - a * CLASSES, counts[x:y]) for a, x, y in zip(cuts, at, at[1:])]
             yield pa.RecordBatch.from_pydict({
                 "bundle": [row["bundle"]] * len(parts),
                 "part": parts,
-                "data": [words.data[edges[a] : edges[b]].tobytes() for a, b in spans],
-                "sizes": [words.sizes[a:b].astype(np.int32).tobytes() for a, b in spans],
-                "fitted": [fitted[a:b].tobytes() for a, b in spans],
-                "tuning": [tuning[a:b].tobytes() for a, b in spans],
-                "classes": [classes[a * CLASSES : b * CLASSES].tobytes() for a, b in spans],
+                "data": [_packed(words.data[edges[a] : edges[b]]) for a, b in spans],
+                "tuning": [_packed(tuning[a:b]) for a, b in spans],
+                "cells": [c for c, _ in found],
+                "counts": [n for _, n in found],
             })
 
     return bundles.select("bundle", "folds", "ends", "data").mapInArrow(
-        ask, "bundle long, part long, data binary, sizes binary, fitted binary, tuning binary, classes binary"
+        ask, "bundle long, part long, data binary, tuning binary, cells binary, counts binary"
     )
 
 
@@ -168,23 +190,26 @@ class ShardWords:
     """The distinct words that several bundles ask a shard for."""
 
     def __init__(self, asked: pd.DataFrame):
-        joined = {c: np.frombuffer(b"".join(asked[c]), t) for c, t in
-                  (("data", np.uint8), *((c, np.int32) for c in ("sizes", "fitted", "tuning", "classes")))}
-        sizes = joined["sizes"].astype(np.int64)
+        data, tuning = np.concatenate(_unpacked(asked["data"], np.uint8)), _unpacked(asked["tuning"], np.int32)
+        self.kinds = [len(t) for t in tuning]
+        sizes = np.diff(np.flatnonzero(data == BLANK), prepend=-1)
         starts = np.cumsum(sizes) - sizes
-        hashes = span_hashes(joined["data"], starts, starts + sizes, fold_case=False)
+        hashes = span_hashes(data, starts, starts + sizes, fold_case=False)
         _, at, self.inverse = np.unique(hashes, return_index=True, return_inverse=True)
         self.sizes = sizes[at]
-        self.data = _spelled(joined["data"], starts[at], self.sizes)
-        self.fitted, self.tuning = (np.bincount(self.inverse, joined[c], len(at)) for c in ("fitted", "tuning"))
-        cell = (self.inverse[:, None] * CLASSES + np.arange(CLASSES)).ravel()
-        self.classes = np.bincount(cell, joined["classes"], len(at) * CLASSES).reshape(-1, CLASSES)
+        self.data = _spelled(data, starts[at], self.sizes)
+        self.tuning = np.bincount(self.inverse, np.concatenate(tuning), len(at))
+        cells, counts = _unpacked_cells(asked["cells"], asked["counts"], self.kinds)
+        word, kind = np.divmod(cells, CLASSES)
+        self.classes = np.bincount(self.inverse[word] * CLASSES + kind, counts, len(at) * CLASSES).reshape(-1, CLASSES)
+        self.fitted = self.classes.sum(axis=1) - self.tuning
+
 
-    def leanings(self, share: np.ndarray) -> np.ndarray:
-        """log10 of how much likelier each word is in each class than in all texts."""
-        n = self.classes.sum(axis=1, keepdims=True)
-        usual = np.where(share > 0, share, 1)
-        return np.where(share > 0, np.log10((self.classes / usual + USUAL) / (n + USUAL)), 0)
+def _leanings(classes: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """log10 of how much likelier each word is in each class than in all texts, by its counts."""
+    n = classes.sum(axis=1, keepdims=True)
+    usual = np.where(share > 0, share, 1)
+    return np.where(share > 0, np.log10((classes / usual + USUAL) / (n + USUAL)), 0)
 
 
 class WordMixer:
@@ -302,9 +327,9 @@ def _shared_counts(asked: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def word_chances(bundles: DataFrame, shards: int) -> tuple[DataFrame, np.ndarray]:
     """What each bundle needs to know of its words, and the classes' shares of all words.
 
-    (bundle, part, n, chance, leanings, tokens, kinds, surplus): training count, log10 chance and leaning
-    to each class of a bundle's distinct words of a shard; ``tokens`` and ``kinds`` are the shard's totals,
-    ``surplus`` is what its leanings add to the sum of all words' chances in each class.
+    (bundle, part, chance, cells, counts, tokens, kinds, surplus): log10 chance and training counts by
+    class of a bundle's distinct words of a shard; ``tokens`` and ``kinds`` are the shard's totals,
+    ``surplus`` is what its words' leanings add to the sum of all chances in each class.
     """
 
     def answer(key: tuple, asked: pd.DataFrame) -> pd.DataFrame:
@@ -313,22 +338,19 @@ def word_chances(bundles: DataFrame, shards: int) -> tuple[DataFrame, np.ndarray
         fitted, tuning = (np.repeat(n, words.sizes) for n in (words.fitted, words.tuning))
         chance = np.add.reduceat(mixer.log2_chances(fitted, tuning, table.value), mixer.begins) * math.log10(2)
         total = words.fitted + words.tuning
-        cuts = np.cumsum([len(s) // 4 for s in asked["sizes"]])[:-1]
-        leanings = words.leanings(share).astype(np.float16)
-        surplus = 10**chance @ (10 ** leanings.astype(np.float64) - 1)
-        found = total.astype(np.int64), chance, leanings
-        n, chances, leanings = (np.split(v[words.inverse], cuts) for v in found)
-        return pd.DataFrame({
-            "bundle": asked["bundle"], "part": asked["part"], "n": [v.tobytes() for v in n],
-            "chance": [v.tobytes() for v in chances],
-            "leanings": [v.tobytes() for v in leanings], "tokens": int(total.sum()), "kinds": int((total > 0).sum()),
-            "surplus": [surplus] * len(asked),
-        })
+        surplus = 10**chance @ (10 ** _leanings(words.classes, share) - 1)
+        rows = []
+        for bundle, at in zip(asked["bundle"], np.split(words.inverse, np.cumsum(words.kinds)[:-1])):
+            counts = words.classes[at].ravel()
+            cells = np.flatnonzero(counts)
+            rows.append((bundle, key[0], _packed(chance[at].astype(np.float32)), *_packed_cells(cells, counts[cells]),
+                         int(total.sum()), int((total > 0).sum()), surplus))
+        return pd.DataFrame(rows, columns=["bundle", "part", "chance", "cells", "counts", "tokens", "kinds", "surplus"])
 
     asked = cut_lineage(_asked(bundles, shards))
     counts, share = _shared_counts(asked)
     table = bundles.sparkSession.sparkContext.broadcast(counts)
-    schema = "bundle long, part long, n binary, chance binary, leanings binary, tokens long, kinds long, surplus array<double>"
+    schema = "bundle long, part long, chance binary, cells binary, counts binary, tokens long, kinds long, surplus array<double>"
     answers = cut_lineage(asked.groupBy("part").applyInPandas(answer, schema))
     table.destroy()
     return answers, share
@@ -357,18 +379,20 @@ def score_texts(docs: DataFrame) -> DataFrame:
     totals = words.groupBy("part").agg(*of_part).agg(F.sum("tokens"), F.sum("kinds"), *surplus).first()
     tokens, kinds, *surplus = (v or 0 for v in totals)
     scale = np.log10(1 + np.array(surplus))
-    answers = words.groupBy("bundle").agg(F.array_sort(F.collect_list(F.struct("part", "n", "chance", "leanings"))).alias("words"))
+    answers = words.groupBy("bundle").agg(F.array_sort(F.collect_list(F.struct("part", "chance", "cells", "counts"))).alias("words"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             texts, folds = _opened(row)
             words = vocabulary(texts, shards)
-            n = np.frombuffer(b"".join(w["n"] for w in row["words"]), np.int64)[words.tokens]
-            chance = np.frombuffer(b"".join(w["chance"] for w in row["words"]))[words.tokens]
+            chances = _unpacked((w["chance"] for w in row["words"]), np.float32)
+            found = _unpacked_cells(*([w[c] for w in row["words"]] for c in ("cells", "counts")), [len(c) for c in chances])
+            classes = np.bincount(*found, len(words.sizes) * CLASSES).reshape(-1, CLASSES)
+            n = classes.sum(axis=1)[words.tokens]
+            chance = np.concatenate(chances).astype(np.float64)[words.tokens]
             base = np.log10((n + 0.1) / (tokens + 0.1 * (kinds + 1)))
             begins, size = words.begins[:-1], np.diff(texts.offsets)
-            leanings = np.frombuffer(b"".join(w["leanings"] for w in row["words"]), np.float16).reshape(-1, CLASSES)
-            fits = np.add.reduceat(leanings.astype(np.float32)[words.tokens], begins, axis=0)
+            fits = np.add.reduceat(_leanings(classes, share).astype(np.float32)[words.tokens], begins, axis=0)
             fits = fits - np.diff(words.begins)[:, None] * scale
             score = np.add.reduceat(chance, begins) + _mean_chance(fits, share)
             yield pa.RecordBatch.from_pydict({
