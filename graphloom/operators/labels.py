@@ -37,6 +37,7 @@ def first_round_votes(symmetric: DataFrame) -> DataFrame:
 class LabelResult:
     labels: DataFrame    # graph_id, node_id, label
     counts: DataFrame    # graph_id, rounds, labels, vertices (at requested snapshots)
+    after: dict[int, DataFrame]    # labels after each requested snapshot's round
 
 
 def _vote(nbrs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -76,6 +77,7 @@ def propagate(
         labels = labels.select("*", F.col("label").alias("before"), F.lit(None).cast("bigint").alias("before_that"))
     top = max([*snapshots, 0] + [r[0] or 0 for r in limits.agg(F.max("limit")).collect()])
     counts: list[DataFrame] = []
+    after: dict[int, DataFrame] = {}
     for r in range(1, top + 1):
         live = maybe_broadcast(limits.filter(F.col("limit") >= r).select("graph_id"), n_graphs)
         winners = _vote(nbrs.join(live, "graph_id", "left_semi"), labels)
@@ -88,6 +90,7 @@ def propagate(
         )
         labels = cut_lineage(nxt)
         if r in snapshots:
+            after[r] = labels.select("graph_id", "node_id", "label")
             counts.append(
                 materialize(
                     labels.groupBy("graph_id").agg(
@@ -102,4 +105,4 @@ def propagate(
     )
     for c in counts[1:]:
         count_df = count_df.unionByName(c)
-    return LabelResult(labels=labels, counts=count_df)
+    return LabelResult(labels=labels, counts=count_df, after=after)

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from graphloom.functions.ranking import position_within
 from graphloom.operators import cleaning, components, labels, quality
 from graphloom.plans.table_graphs import TableGraphs
-from graphloom.session import cut_lineage
+from graphloom.session import cut_lineage, scratch_path
+from graphloom.sources.writers import write_table
 
 VERTEX = ["graph_id", "node_id"]
 COMMUNITY = ["graph_id", "month", "label"]
+# Label rounds that compete for the best partition.
+ROUNDS = (1, 2, 3, 5, 10)
 
 
 def community_tracking(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -138,3 +141,36 @@ def group_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
         *group, "algorithm", "vertices", "best.community",
         F.coalesce("best.shared", F.lit(0)).cast("bigint").alias("shared"), F.coalesce("best.f1", F.lit(0.0)).alias("f1"),
     )
+
+
+def best_partition(spark: SparkSession, base_dir: str, scores_dir: str | None = None) -> DataFrame:
+    """The best of six partitions of every graph: map-equation modules, and labels after 1, 2, 3, 5 and 10 rounds.
+
+    They are compared by modularity over distinct neighbours, so that repeated links don't
+    favour one big community; the first named wins ties. The scores of all runs are written to
+    ``scores_dir``, a new folder below the checkpoint folder if not given.
+    """
+    tg = TableGraphs(spark, base_dir)
+    nsets = tg.neighbour_sets
+    links = nsets.groupBy("graph_id").agg((F.count(F.lit(1)) / 2).alias("m"))
+    graphs = tg.valid_params.select("graph_id").join(links, "graph_id", "left_semi")
+    runs = {"map_equation": tg.mapeq_membership.withColumnRenamed("module", "label")}
+    after = tg.propagate(max(ROUNDS), snapshots=ROUNDS).after
+    runs |= {f"labels_{r}": after[r] for r in ROUNDS}
+    found = None
+    for name, rows in runs.items():
+        rows = rows.select(*VERTEX, F.lit(name).alias("scheme"), F.col("label").alias("group_id"))
+        found = rows if found is None else found.unionByName(rows)
+    found = found.join(graphs, "graph_id", "left_semi")
+
+    scores = quality.modularity(quality.community_degrees(found, nsets), links)
+    scores_dir = scores_dir or scratch_path(spark, "partition-scores")
+    write_table(scores.select("graph_id", F.col("scheme").alias("run"), "groups", F.round("modularity", 9).alias("score")), scores_dir)
+    place = F.array_position(F.array(*map(F.lit, runs)), F.col("run"))
+    best = spark.read.parquet(scores_dir).groupBy("graph_id").agg(
+        F.min_by(F.struct("run", "score"), F.struct(-F.col("score"), place)).alias("best")
+    )
+    won = best.select("graph_id", F.col("best.run").alias("scheme"), "best.score")
+    return found.join(won, ["graph_id", "scheme"]).select(
+        *VERTEX, F.col("scheme").alias("run"), F.col("group_id").alias("community"), "score"
+    )
