@@ -201,5 +201,7 @@ def with_near_prints(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
         return pa.table({"print": bucket["print"], "n": n}).filter(pa.array(n > 0))
 
     found = _search(prints, radius, counts, "print binary, n long").groupBy("print").agg(F.sum("n").alias("near_prints"))
-    count = found.select(F.lower(F.hex("print")).alias("fingerprint"), "near_prints")
-    return prints.join(count, "fingerprint", "left").fillna(0, ["near_prints"])
+    # Joined as bytes, which take half the room of hex digits in a shuffle.
+    raw = prints.withColumn("fingerprint", F.unhex("fingerprint"))
+    counted = raw.join(found.withColumnRenamed("print", "fingerprint"), "fingerprint", "left")
+    return counted.withColumn("fingerprint", F.lower(F.hex("fingerprint"))).fillna(0, ["near_prints"])
