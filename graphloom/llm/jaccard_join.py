@@ -77,13 +77,18 @@ def shingle_ranks(docs: DataFrame, width: int) -> bytes:
         .applyInPandas(add, "part long, seen binary")
         .collect()
     )
-    total = np.zeros((PARTS, COUNTERS // PARTS), np.int64)
-    for row in parts:
-        total[row.part] = np.frombuffer(pa.decompress(row.seen, total[0].nbytes, "zstd"), np.int64)
-    load = total.mean()
+    size = COUNTERS // PARTS
+
+    def total(packed: bytes) -> np.ndarray:
+        return np.frombuffer(pa.decompress(packed, size * 8, "zstd"), np.int64)
+
+    # One part is open at a time, since all of them take many times the room of the ranks.
+    load = sum(int(total(row.seen).sum()) for row in parts) / COUNTERS
     usual = load + 4 * np.sqrt(load) + 4
-    ranks = np.ceil(8 * np.log2(np.maximum(total.ravel(), usual) / usual))
-    return np.minimum(ranks, 255).astype(np.uint8).tobytes()
+    ranks = np.zeros((PARTS, size), np.uint8)
+    for row in parts:
+        ranks[row.part] = np.minimum(np.ceil(8 * np.log2(np.maximum(total(row.seen), usual) / usual)), 255)
+    return ranks.tobytes()
 
 
 def _counter(tokens: np.ndarray) -> np.ndarray:
