@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from graphloom.operators import changes as ch
 from graphloom.session import scratch_path
+from graphloom.sources.tables import table_pattern
 
 
 class EdgeTable:
@@ -98,8 +99,7 @@ def streaming_edge_upsert(spark, base_dir, table_dir: str | None = None):
 
     root = table_dir or scratch_path(spark, "edge-table")
     table = EdgeTable(spark, f"{root}/table")
-    # As a pattern, the path may name a single file as well as a folder of part files.
-    source = f"{base_dir.rstrip('/')}/link_changes*.parquet"
+    source = table_pattern(base_dir, "link_changes")
     table.create(TableGraphs(spark, base_dir).merged_edges, ch.key_type(spark.read.parquet(source)))
     stream_changes(spark, source, table, f"{root}/stream-checkpoint")
     return table.live()
