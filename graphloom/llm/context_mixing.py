@@ -190,20 +190,39 @@ class ShardWords:
     """The distinct words that several bundles ask a shard for."""
 
     def __init__(self, asked: pd.DataFrame):
-        data, tuning = np.concatenate(_unpacked(asked["data"], np.uint8)), _unpacked(asked["tuning"], np.int32)
-        self.kinds = [len(t) for t in tuning]
-        sizes = np.diff(np.flatnonzero(data == BLANK), prepend=-1)
-        starts = np.cumsum(sizes) - sizes
-        hashes = span_hashes(data, starts, starts + sizes, fold_case=False)
-        _, at, self.inverse = np.unique(hashes, return_index=True, return_inverse=True)
-        self.sizes = sizes[at]
-        self.data = _spelled(data, starts[at], self.sizes)
-        self.tuning = np.bincount(self.inverse, np.concatenate(tuning), len(at))
-        cells, counts = _unpacked_cells(asked["cells"], asked["counts"], self.kinds)
-        word, kind = np.divmod(cells, CLASSES)
-        self.classes = np.bincount(self.inverse[word] * CLASSES + kind, counts, len(at) * CLASSES).reshape(-1, CLASSES)
+        # One bundle's words at a time: all together, they are many times the distinct ones.
+        hashes = [span_hashes(data, ends - sizes, ends, fold_case=False) for data, ends, sizes in map(self._spans, asked["data"])]
+        self.kinds = [len(h) for h in hashes]
+        edges = np.cumsum([0, *self.kinds])
+        _, at, self.inverse = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+        order = np.argsort(at)
+        cuts = np.searchsorted(at[order], edges)
+        self.tuning, classes = np.zeros(len(at)), np.zeros(len(at) * CLASSES)
+        found, found_sizes = [], []
+        for row, first, a, b in zip(asked.itertuples(), edges, cuts, cuts[1:]):
+            data, ends, sizes = self._spans(row.data)
+            new = at[order[a:b]] - first
+            found.append(_spelled(data, (ends - sizes)[new], sizes[new]))
+            found_sizes.append(sizes[new])
+            number = self.inverse[first : first + len(sizes)]
+            self.tuning[number] += _unpacked([row.tuning], np.int32)[0]
+            cells, counts = _unpacked_cells([row.cells], [row.counts], [len(sizes)])
+            word, kind = np.divmod(cells, CLASSES)
+            classes[number[word] * CLASSES + kind] += counts
+        place = np.argsort(order)
+        data, sizes = np.concatenate(found), np.concatenate(found_sizes)
+        self.sizes = sizes[place]
+        self.data = _spelled(data, (np.cumsum(sizes) - sizes)[place], self.sizes)
+        self.classes = classes.reshape(-1, CLASSES)
         self.fitted = self.classes.sum(axis=1) - self.tuning
 
+    @staticmethod
+    def _spans(packed: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A bundle's spelled words, where each ends, and its size with the blank."""
+        (data,) = _unpacked([packed], np.uint8)
+        ends = np.flatnonzero(data == BLANK) + 1
+        return data, ends, np.diff(ends, prepend=0)
+
 
 def _leanings(classes: np.ndarray, share: np.ndarray) -> np.ndarray:
     """log10 of how much likelier each word is in each class than in all texts, by its counts."""
@@ -245,15 +264,21 @@ class WordMixer:
         order = np.random.default_rng(5).permutation(seen)
         for bit in range(8):
             told, one = self._bit(bit)
-            shared = [table[_cell(c, told)].astype(np.float64) for c in self.contexts]
+            shared = np.empty((len(told), HEAD))
+            for k, context in enumerate(self.contexts):
+                cell = table[_cell(context, told)].astype(np.float64)
+                shared[:, k] = np.log((cell[:, 1] + 0.05) / (cell[:, 0] + 0.05))
             _, slot = np.unique(self.beginning ^ told, return_inverse=True)
 
             def inputs(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
                 own = np.stack([np.bincount(slot, counts * (one == b))[slot] for b in (0, 1)], axis=1)
-                own = np.where((self.place < HEAD)[:, None], shared[-1], own)
+                own = np.where((self.place < HEAD)[:, None], table[_cell(self.contexts[-1], told)], own)
                 known = np.minimum(np.log2(own.sum(axis=1) + 1), len(TRUST) - 1).astype(np.int64)
-                logits = [np.log((c[:, 1] + 0.05) / (c[:, 0] + 0.05)) for c in (*shared, own)]
-                return np.stack([*logits, np.full(len(slot), 0.3)], axis=1), known
+                # Filled column by column: a shard's bytes are many, and each array has a row per byte.
+                x = np.full((len(slot), HEAD + 2), 0.3)
+                x[:, :HEAD] = shared
+                x[:, HEAD] = np.log((own[:, 1] + 0.05) / (own[:, 0] + 0.05))
+                return x, known
 
             x, gate = inputs(fitted)
             rest = 1 - TRUST
