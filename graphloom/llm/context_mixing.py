@@ -193,23 +193,24 @@ class ShardWords:
         # One bundle's words at a time: all together, they are many times the distinct ones.
         hashes = [span_hashes(data, ends - sizes, ends, fold_case=False) for data, ends, sizes in map(self._spans, asked["data"])]
         self.kinds = [len(h) for h in hashes]
-        edges = np.cumsum([0, *self.kinds])
-        _, at, self.inverse = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-        order = np.argsort(at)
-        cuts = np.searchsorted(at[order], edges)
-        self.tuning, classes = np.zeros(len(at)), np.zeros(len(at) * CLASSES)
+        distinct = np.unique(np.concatenate(hashes))
+        self.inverse = np.empty(sum(self.kinds), np.int64)
+        self.tuning, classes = np.zeros(len(distinct)), np.zeros(len(distinct) * CLASSES)
+        place, known, first = np.full(len(distinct), -1), 0, 0
         found, found_sizes = [], []
-        for row, first, a, b in zip(asked.itertuples(), edges, cuts, cuts[1:]):
+        for row, own in zip(asked.itertuples(), hashes):
             data, ends, sizes = self._spans(row.data)
-            new = at[order[a:b]] - first
+            number = np.searchsorted(distinct, own)
+            self.inverse[first : first + len(own)] = number
+            new = np.flatnonzero(place[number] < 0)
+            place[number[new]] = known + np.arange(len(new))
+            known, first = known + len(new), first + len(own)
             found.append(_spelled(data, (ends - sizes)[new], sizes[new]))
             found_sizes.append(sizes[new])
-            number = self.inverse[first : first + len(sizes)]
             self.tuning[number] += _unpacked([row.tuning], np.int32)[0]
             cells, counts = _unpacked_cells([row.cells], [row.counts], [len(sizes)])
             word, kind = np.divmod(cells, CLASSES)
             classes[number[word] * CLASSES + kind] += counts
-        place = np.argsort(order)
         data, sizes = np.concatenate(found), np.concatenate(found_sizes)
         self.sizes = sizes[place]
         self.data = _spelled(data, (np.cumsum(sizes) - sizes)[place], self.sizes)

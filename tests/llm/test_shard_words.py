@@ -28,6 +28,7 @@ def _peak(bundles: int) -> tuple[int, mixing.ShardWords]:
 
 
 def test_words_asked_for_again_take_little_memory():
+    _peak(50)    # what is only made once doesn't count
     (few, _), (many, words) = _peak(10), _peak(50)
     assert many - few < 40 * 3000 * 40    # bytes for each word that is asked for again
     assert len(words.sizes) == 3000
