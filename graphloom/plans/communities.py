@@ -29,12 +29,12 @@ def community_tracking(spark: SparkSession, base_dir: str) -> DataFrame:
     tg = TableGraphs(spark, base_dir)
     month = F.trunc(F.to_date("observed_at"), "month")
     rows = tg.valid_links.join(tg.valid_params.select("graph_id", "label_rounds"), "graph_id").select(
-        F.concat_ws(" ", month, "graph_id").alias("graph_id"), "src", "dst", "weight", "label_rounds"
+        F.concat_ws(" ", F.coalesce(month.cast("string"), F.lit("")), "graph_id").alias("graph_id"), "src", "dst", "weight", "label_rounds"
     )
     rounds = rows.groupBy("graph_id").agg(F.first("label_rounds").alias("label_rounds"))
     found = labels.propagate(labels.neighbour_counts(cleaning.symmetric_edges(rows)), rounds).labels
     part = F.split("graph_id", " ")
-    found = found.select(part[1].cast("bigint").alias("graph_id"), part[0].cast("date").alias("month"), "node_id", "label")
+    found = found.select(part[1].cast("bigint").alias("graph_id"), F.nullif(part[0], F.lit("")).cast("date").alias("month"), "node_id", "label")
     sizes = found.groupBy(*COMMUNITY).agg(F.count(F.lit(1)).alias("size"))
 
     earlier = found.select("graph_id", "node_id", F.add_months("month", 1).alias("month"), F.col("label").alias("previous"))
