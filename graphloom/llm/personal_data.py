@@ -1,7 +1,7 @@
-"""Personal data in texts, and the words beside it that give it away.
+"""Personal data in texts, and the words that give it away.
 
-Addresses, phone and card numbers are found by their form and masked. Words that stand
-beside them can still tell whose they were. The corpus shows how much: over all documents,
+Addresses, phone and card numbers are found by their form and masked. Other words of the
+document can still tell whose they were. The corpus shows how much: over all documents,
 the pointwise mutual information of a word and an entity, as a share of the information
 that the entity itself carries, is 1 if the word is met with that entity only, and about 0
 for words met anywhere. Words that disclose most of an entity are removed, those that
@@ -30,13 +30,15 @@ KINDS = {
 TERM = "term"
 ORDER = [*KINDS, TERM]
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-# Characters on either side of an entity in which words count as beside it.
+# Characters on either side of an entity that tell its surroundings apart, so copies of a passage count once.
 REACH = 60
-# A word must stand beside an entity in this many different surroundings to say anything of it.
+# A word must be met with an entity in this many different surroundings to say anything of it.
 SUPPORT = 3
 # Share of an entity's information from which a word is generalised, and from which it is removed.
 GENERALISE, REMOVE = 0.7, 0.9
 WORD = r"\p{L}[\p{L}'’-]+"
+# A piece between white space that holds one word and signs around it.
+BARE = rf"^[^\p{{L}}\p{{N}}@]*+({WORD}+)[^\p{{L}}\p{{N}}@]*+$"
 
 
 def _valid(kind: Column, value: Column) -> Column:
@@ -73,7 +75,7 @@ def entities(docs: DataFrame) -> DataFrame:
     gaps = F.split("text", F.col("hit.pattern"), -1)
     hits = hits.select("doc_id", "digest", "hit.kind", "hit.found", gaps.alias("gaps"))
     beside = F.transform("gaps", lambda g: F.struct(
-        F.length(g).alias("size"), F.right(g, F.lit(REACH + 1)).alias("end"), F.left(g, F.lit(REACH + 1)).alias("begin")
+        F.length(g).alias("size"), F.right(g, F.lit(REACH)).alias("end"), F.left(g, F.lit(REACH)).alias("begin")
     ))
     hits = hits.select("doc_id", "digest", "kind", "found", beside.alias("gaps")).dropDuplicates(["doc_id", "digest", "kind"])
     rows = hits.select("doc_id", "digest", "kind", "gaps", F.posexplode("found").alias("pos", "value")).select(
@@ -88,54 +90,50 @@ def entities(docs: DataFrame) -> DataFrame:
     )
 
 
-def _words(side: Column, begin: Column, whole: Column) -> Column:
-    """(term, start, end) of the words of a piece of text that begins at ``begin``.
+def mentions(found: DataFrame) -> DataFrame:
+    """(doc_id, digest, entity, surroundings) per document and entity in it; found: as ``entities`` gives it.
 
-    ``whole`` tells which of the pieces between white space are whole words.
+    ``surroundings`` are the different texts beside the entity there, as sorted hashes.
     """
-    cut = F.split(side, r"\s")
-    placed = F.transform(cut, lambda w, i: F.struct(
-        w.alias("word"),
-        (begin + i + F.aggregate(F.slice(cut, F.lit(1), i), F.lit(0).cast("long"), lambda n, x: n + F.length(x))).alias("at"),
-        whole(i, F.size(cut)).alias("whole"),
-    ))
-    bare = rf"^[^\p{{L}}\p{{N}}@]*({WORD})[^\p{{L}}\p{{N}}@]*$"
-    words = F.filter(placed, lambda p: p["whole"] & p["word"].rlike(bare))
-
-    def trimmed(p: Column) -> Column:
-        start = p["at"] + F.length(F.regexp_extract(p["word"], r"^[^\p{L}]*", 0))
-        word = F.regexp_extract(p["word"], bare, 1)
-        return F.struct(F.lower(word).alias("term"), start.alias("start"), (start + F.length(word)).alias("end"))
-
-    return F.transform(words, trimmed)
-
-
-def words_beside(found: DataFrame) -> DataFrame:
-    """(doc_id, digest, entity, around, term, start, end) per word beside an entity."""
-    left, right = F.length("before"), F.length("after")
-    before = _words(F.col("before"), F.col("start") - left, lambda i, n: (i > 0) | (left <= REACH))
-    after = _words(F.col("after"), F.col("end"), lambda i, n: (i < n - 1) | (right <= REACH))
     entity = F.concat_ws(":", "kind", F.when(F.col("kind").isin("card", "phone"), F.regexp_replace("value", "[^0-9]", ""))
                          .otherwise(F.lower("value")))
-    around = F.xxhash64("before", "after").alias("around")
-    return found.select("doc_id", "digest", entity.alias("entity"), around, F.inline(F.concat(before, after)))
+    around = F.collect_set(F.xxhash64("before", "after"))
+    return found.groupBy("doc_id", "digest", entity.alias("entity")).agg(F.sort_array(around).alias("surroundings"))
+
+
+def words_of(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """(doc_id, digest, term, start, end) per word of the whole texts of the ``chosen`` (doc_id, digest)."""
+    texts = _keyed(docs).join(chosen, ["doc_id", "digest"], "left_semi").dropDuplicates(["doc_id", "digest"])
+    pieces = texts.select("doc_id", "digest", F.posexplode(F.split("text", r"\s", -1)).alias("pos", "piece"))
+    before = Window.partitionBy("doc_id", "digest").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    at = F.coalesce(F.sum(F.length("piece") + 1).over(before), F.lit(0))
+    word = F.regexp_extract("piece", BARE, 1)
+    start = F.col("at") + F.length(F.regexp_extract("piece", r"^[^\p{L}]*+", 0))
+    return pieces.withColumn("at", at).withColumn("word", word).filter("word != ''").select(
+        "doc_id", "digest", F.lower("word").alias("term"), start.alias("start"), (start + F.length("word")).alias("end")
+    )
 
 
-def disclosures(docs: DataFrame, beside: DataFrame) -> DataFrame:
-    """(entity, term, share): the share of an entity's information that a word beside it tells.
+def disclosures(docs: DataFrame, mentioned: DataFrame, words: DataFrame) -> DataFrame:
+    """(entity, term, share): the share of an entity's information that a word of the same document tells.
 
     Documents are counted, over the whole corpus; words without enough support have no row.
     """
-    doc = F.struct("doc_id", "digest")
-    pairs = beside.groupBy("entity", "term").agg(F.count_distinct(doc).alias("both"), F.count_distinct("around").alias("support"))
+    times = words.groupBy("doc_id", "digest", "term").agg(F.count("*").cast("int").alias("times"))
+    # A word counts for as many surroundings of an entity as the document repeats it.
+    met = mentioned.join(times, ["doc_id", "digest"]).select(
+        "entity", "term", F.posexplode(F.slice("surroundings", F.lit(1), F.col("times"))).alias("pos", "around")
+    )
+    pairs = met.groupBy("entity", "term", "around").agg(F.count_if(F.col("pos") == 0).alias("both"))
+    pairs = pairs.groupBy("entity", "term").agg(F.sum("both").alias("both"), F.count("*").alias("support"))
     pairs = cut_lineage(pairs.filter(F.col("support") >= SUPPORT))
-    by_entity = beside.groupBy("entity").agg(F.count_distinct(doc).alias("with_entity"))
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
-    by_term = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
+    by_entity = mentioned.groupBy("entity").agg(F.count("*").alias("with_entity"))
+    found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
+    by_term = docs.select(F.explode(found).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
     every = docs.agg(F.count("*").alias("every"))
     counted = pairs.join(by_entity, "entity").join(by_term, "term").join(F.broadcast(every))  # one row
     own = F.log2(F.col("every") / F.col("with_entity"))
-    # Rows of one text count once beside an entity, so a pair may seem rarer than its word, never more frequent.
+    # Rows of one text count once with an entity, so a pair may seem rarer than its word, never more frequent.
     told = own - F.log2(F.greatest("with_term", "both") / F.col("both"))
     return counted.filter(own > 0).select("entity", "term", (told / own).alias("share"))
 
@@ -143,15 +141,23 @@ def disclosures(docs: DataFrame, beside: DataFrame) -> DataFrame:
 def personal_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, digest, kind, start, end, mask) per entity or disclosing word of ``docs`` (doc_id, text).
 
-    ``mask`` is the text to put in its place. A word is only marked beside the entity it discloses.
+    ``mask`` is the text to put in its place. A word is marked wherever it stands in a document with
+    the entity it discloses.
     """
     found = cut_lineage(entities(docs))
-    beside = cut_lineage(words_beside(found))
-    told = disclosures(docs, beside).filter(F.col("share") >= GENERALISE)
-    at = ["doc_id", "digest", "start", "end"]
-    terms = beside.join(told, ["entity", "term"]).groupBy(*at).agg(F.max("share").alias("share"), F.first("term").alias("term"))
+    mentioned = cut_lineage(mentions(found))
+    # No word can have support for an entity that has fewer surroundings itself.
+    often = mentioned.select("entity", F.explode("surroundings").alias("around")).distinct().groupBy("entity").count()
+    mentioned = cut_lineage(mentioned.join(often.filter(F.col("count") >= SUPPORT), "entity", "left_semi"))
+    words = cut_lineage(words_of(docs, mentioned.select("doc_id", "digest")))
+    told = disclosures(docs, mentioned, words).filter(F.col("share") >= GENERALISE)
+    doc = ["doc_id", "digest"]
+    at = [*doc, "start", "end"]
+    marked = mentioned.join(told, "entity").groupBy(*doc, "term").agg(F.max("share").alias("share"))
     initial = F.concat(F.upper(F.left("term", F.lit(1))), F.lit("."))
-    terms = terms.select(*at, F.lit(TERM).alias("kind"), F.when(F.col("share") >= REMOVE, "[TERM]").otherwise(initial).alias("mask"))
+    terms = words.join(marked, [*doc, "term"]).select(
+        *at, F.lit(TERM).alias("kind"), F.when(F.col("share") >= REMOVE, "[TERM]").otherwise(initial).alias("mask")
+    )
     mask = F.concat(F.lit("["), F.upper("kind"), F.lit("]"))
     return found.select(*at, "kind", mask.alias("mask")).unionByName(terms)
 

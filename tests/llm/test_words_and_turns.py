@@ -169,3 +169,18 @@ def test_words_that_disclose_an_address_are_masked(spark):
     odd = spark.createDataFrame([(1, None), (1, None), (2, "a@b.c a@b.c"), (2, "a@b.c a@b.c")], "doc_id long, text string")
     assert personal_data.find_personal_data(odd).count() == 4
     assert personal_data.find_personal_data(odd.limit(0)).count() == 0
+
+
+def test_disclosing_words_are_found_far_from_the_entity(spark):
+    # People and addresses are made up for this test.
+    rng = random.Random(2)
+    common = [f"w{chr(97 + k)}{chr(97 + j)}" for k in range(9) for j in range(9)]
+    filler = [" ".join(rng.choices(common, k=400)) for _ in range(200)]
+    rows = list(enumerate(filler))
+    rows += [(200 + k, f"(Zorbel), {filler[k]} an\u00efs.zorbel@mail.example {filler[k + 9]}\n\tzorbel!") for k in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in personal_data.find_personal_data(docs).collect()}
+    for k, text in rows:
+        terms = [s for s in got[k].split(",") if s.startswith("term")]
+        last = len(text) - len("zorbel!")
+        assert terms == ([] if k < 200 else ["term:1:7", f"term:{last}:{last + 6}"])
