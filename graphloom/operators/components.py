@@ -3,7 +3,8 @@
 Every round points each vertex's larger neighbours at its smallest one (large
 star), then its smaller neighbours at their smallest one (small star). Edges
 never leave their component and the number of rounds grows with the logarithm of
-the longest path, so long chains do not need one round per link.
+the longest path, so long chains do not need one round per link. What is left of a small
+edge set after each partition has dropped its needless edges is joined in one task instead.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 
 from graphloom.session import cut_lineage
 
+# Edges up to which one task joins them; a dictionary of their vertices takes about 100 MB.
+TASK_EDGES = 500_000
+
 
 def _hooked(edges: DataFrame) -> DataFrame:
     """Distinct edges as (u, v) with u > v; self loops and nulls go."""
@@ -40,22 +44,44 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _hooked(moved.unionByName(low.withColumnRenamed("low", "v")))
 
 
-def _spanning(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The edges of a partition that join two trees of its forest; the others say nothing new."""
-    root: dict[int, int] = {}
+class _Forest:
+    """Trees of joined vertices, each with its smallest vertex as root."""
+
+    def __init__(self):
+        self.root: dict[int, int] = {}
 
-    def find(node: int) -> int:
+    def find(self, node: int) -> int:
+        root = self.root
         while root.setdefault(node, node) != node:
             root[node] = node = root[root[node]]
         return node
 
-    for batch in batches:
-        keep = []
+    def join(self, batch: pa.RecordBatch) -> list[bool]:
+        """Join the ends of each edge; tells which edges joined two trees."""
+        joined = []
         for u, v in zip(batch.column("u").to_pylist(), batch.column("v").to_pylist()):
-            a, b = find(u), find(v)
-            root[max(a, b)] = min(a, b)
-            keep.append(a != b)
-        yield batch.filter(pa.array(keep, pa.bool_()))
+            a, b = self.find(u), self.find(v)
+            self.root[max(a, b)] = min(a, b)
+            joined.append(a != b)
+        return joined
+
+
+def _spanning(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The edges of a partition that join two trees of its forest; the others say nothing new."""
+    forest = _Forest()
+    for batch in batches:
+        yield batch.filter(pa.array(forest.join(batch), pa.bool_()))
+
+
+def _rooted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The component of each vertex of a partition that holds all edges."""
+    forest = _Forest()
+    for batch in batches:
+        forest.join(batch)
+    nodes = list(forest.root)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(nodes, pa.int64()), pa.array(map(forest.find, nodes), pa.int64())], ["u", "component"]
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -66,6 +92,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edge, or with self loops only, are not. An empty edge set gives no rows.
     """
     edges = cut_lineage(cut_lineage(_hooked(edges)).mapInArrow(_spanning, "u long, v long"))
+    if edges.count() <= TASK_EDGES:
+        return cut_lineage(edges.coalesce(1).mapInArrow(_rooted, "u long, component long"))
     seen = None
     while True:
         edges = cut_lineage(_small_star(_large_star(edges)))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from graphloom.functions.ranking import position_within
+from graphloom.operators import components
 from graphloom.operators.components import connected_components
 
 
@@ -19,6 +23,21 @@ def test_components_of_chains_stars_and_loops(spark):
     assert connected_components(edges.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_components_are_the_same_by_rounds_and_in_one_task(spark, monkeypatch, limit):
+    monkeypatch.setattr(components, "TASK_EDGES", limit)
+    rng = random.Random(3)
+    rows = [(rng.randrange(300), rng.randrange(300)) for _ in range(170)]
+    want = {k: k for row in rows if row[0] != row[1] for k in row}
+    for _ in want:
+        for u, v in rows:
+            if u != v:
+                want[u] = want[v] = min(want[u], want[v])
+    edges = spark.createDataFrame(rows, "u long, v long").repartition(4)
+    found = connected_components(edges).collect()
+    assert {r.u: r.component for r in found} == want and len(found) == len(want)
+
+
 def test_positions_match_a_plain_window_on_many_rows(spark):
     rows = spark.range(2_000_000).select((F.col("id") % 3).alias("g"), F.xxhash64("id").alias("k"), F.lit("x").alias("more"))
     got = position_within(rows, ["g"], ["k"], "at")
