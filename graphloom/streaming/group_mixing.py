@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.operators import cleaning, quality
-from graphloom.session import scratch_path
+from graphloom.session import cut_lineage, file_stream, scratch_path
 from graphloom.sources.tables import read_table, table_pattern
 
 WEEK = ["graph_id", "scheme", "week"]
@@ -39,7 +39,7 @@ def weekly_mixing(links: DataFrame, partitions: DataFrame) -> DataFrame:
 
 
 def streaming_group_mixing(
-    spark: SparkSession, base_dir: str, state_dir: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, base_dir: str, state_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Weekly mixing of all reference partitions after all stored links have been read as a stream.
 
@@ -47,7 +47,7 @@ def streaming_group_mixing(
     """
     state_dir = state_dir or scratch_path(spark, "group-mixing")
     source = table_pattern(base_dir, "links")
-    links = spark.readStream.schema(spark.read.parquet(source).schema).option("maxFilesPerTrigger", files_per_batch)
+    partitions = cut_lineage(quality.reference_partition(read_table(spark, base_dir, "groupings")))    # each batch reads it
 
     def publish(counts: DataFrame, epoch: int) -> None:
         # A batch that is run again after a stop writes a folder of its own; its commit names it.
@@ -56,7 +56,7 @@ def streaming_group_mixing(
         commit = spark.range(1).select(F.lit(epoch).alias("epoch"), F.lit(folder).alias("folder"))
         commit.coalesce(1).write.mode("append").parquet(f"{state_dir}/commits")
 
-    mixing = weekly_mixing(links.parquet(source), quality.reference_partition(read_table(spark, base_dir, "groupings")))
+    mixing = weekly_mixing(file_stream(spark, source, files_per_batch), partitions)
     mixing.writeStream.outputMode("complete").foreachBatch(publish).option(
         "checkpointLocation", f"{state_dir}/progress"
     ).trigger(availableNow=True).start().awaitTermination()

@@ -63,3 +63,14 @@ def test_goes_on_after_a_stop_and_counts_copies_once(spark, tmp_path):
     assert _found(streaming_group_mixing(spark, base, state)) == first
     arrive("links", (1, 2, 2), (3, 3, 3))
     assert _found(streaming_group_mixing(spark, base, state)) == first | {(1, "teams", monday): (2, 1, 0)}
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    base, state = str(tmp_path), str(tmp_path / "state")
+    spark.createDataFrame(
+        [(1, "teams", 1, 10)], "graph_id bigint, scheme string, node_id bigint, group_id bigint"
+    ).write.parquet(f"{base}/groupings.parquet")
+    links = spark.createDataFrame([(1, 1, k, 1.0, datetime(2026, 3, 2)) for k in range(1, 7)], LINK)
+    links.repartition(3).write.parquet(f"{base}/links.parquet")
+    assert _found(streaming_group_mixing(spark, base, state)) == {(1, "teams", datetime(2026, 3, 2).date()): (1, 0, 5)}
+    assert spark.read.parquet(f"{state}/commits").count() == 1
