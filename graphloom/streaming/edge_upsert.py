@@ -1,9 +1,11 @@
 """An edge table kept current from the change feed, in batch or as a stream.
 
-The table is a folder of versions; each applied batch of changes writes a
-new version and then a commit that names its folder, so a stopped job resumes
-from the last committed version and never reads what it left unfinished. The state keeps per edge the key of its deciding change,
-which makes applying a batch twice, or out of order, give the same table.
+The table is a folder of versions; each applied batch of changes writes its deciding
+changes as a new version and then a commit that names its folder, so a stopped job resumes
+from the last committed version and never reads what it left unfinished. Readers merge the
+changes into the last whole version; after ``CHANGE_VERSIONS`` of them the table is
+written whole again. The state keeps per edge the key of its deciding change, which makes
+applying a batch twice, or out of order, give the same table.
 """
 
 from __future__ import annotations
@@ -15,30 +17,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.operators import changes as ch
-from graphloom.session import scratch_path
+from graphloom.session import file_stream, scratch_path
 from graphloom.sources.tables import table_pattern
 
+# Versions of changes alone that readers merge before the table is written whole again.
+CHANGE_VERSIONS = 50
+
 
 class EdgeTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _last_commit(self):
-        """The latest commit (version, folder), or None."""
+    def _current(self) -> list:
+        """Commits (version, folder) of the last whole version and of the changes since; empty without a table."""
         try:
             commits = self.spark.read.parquet(f"{self.path}/commits")
         except AnalysisException:
-            return None
-        return commits.orderBy(F.desc("version")).first()
+            return []
+        whole = commits.filter(F.col("folder").startswith("v")).agg(F.max("version")).first()[0]
+        return commits.filter(F.col("version") >= whole).orderBy("version").collect()
 
     def state(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/{self._last_commit().folder}")
+        whole, *changes = (f"{self.path}/{c.folder}" for c in self._current())
+        state = self.spark.read.parquet(whole)
+        return ch.merge_state(state, self.spark.read.parquet(*changes)) if changes else state
 
     def create(self, edges: DataFrame, key_type: str) -> None:
         """Start from ``edges`` unless the table exists; ``key_type`` is that of the changes to come."""
-        if self._last_commit() is None:
-            self._commit(0, ch.edge_state(edges, key_type))
+        if not self._current():
+            self._commit(0, "v", ch.edge_state(edges, key_type))
 
     def quarantine(self) -> DataFrame | None:
         """Changes that could not be applied, each once; None before the first batch."""
@@ -55,21 +63,25 @@ class EdgeTable:
         if known is not None:
             bad = bad.join(known.select("change_id"), "change_id", "left_anti")
         bad.write.mode("append").parquet(f"{self.path}/quarantine")
-        merged = ch.merge_state(self.state(), ch.deciding_changes(normalized))
-        self._commit(self._last_commit().version + 1, merged)
+        current, decided = self._current(), ch.deciding_changes(normalized)
+        if len(current) > CHANGE_VERSIONS:
+            self._commit(current[-1].version + 1, "v", ch.merge_state(self.state(), decided))
+        else:
+            self._commit(current[-1].version + 1, "c", decided)
 
     def live(self) -> DataFrame:
         return ch.live_edges(self.state())
 
-    def _commit(self, version: int, state: DataFrame) -> None:
-        folder = f"v{version:08d}-{uuid.uuid4().hex}"
+    def _commit(self, version: int, kind: str, state: DataFrame) -> None:
+        """Write a version: the whole table (kind v) or changes alone (kind c)."""
+        folder = f"{kind}{version:08d}-{uuid.uuid4().hex}"
         state.write.parquet(f"{self.path}/{folder}")
         commit = self.spark.range(1).select(F.lit(version).alias("version"), F.lit(folder).alias("folder"))
         commit.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
 
 
 def stream_changes(spark: SparkSession, source: str, table: EdgeTable, checkpoint: str,
-                   files_per_batch: int = 1) -> None:
+                   files_per_batch: int | None = None) -> None:
     """Read the change feed as a stream and upsert each micro-batch into ``table``.
 
     ``source`` is a path pattern that matches Parquet files or folders of part files.
@@ -78,14 +90,8 @@ def stream_changes(spark: SparkSession, source: str, table: EdgeTable, checkpoin
     ``checkpoint`` so a restarted stream continues where it stopped, and files
     already processed are not read again.
     """
-    schema = spark.read.parquet(source).schema
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
     query = (
-        stream.writeStream.foreachBatch(lambda batch, _epoch: table.apply(batch))
+        file_stream(spark, source, files_per_batch).writeStream.foreachBatch(lambda batch, _epoch: table.apply(batch))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
