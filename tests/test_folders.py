@@ -79,3 +79,10 @@ def test_open_periods_are_the_current_edges(spark, request, folder):
     assert history.filter("valid_to <= valid_from").isEmpty()
     assert history.join(later, [*ch.EDGE_KEY, "version"]).filter("valid_to is null or valid_to > next").isEmpty()
     history.unpersist()
+
+
+def test_names_of_files_are_decoded_once_per_file_not_per_line(spark, tmp_path):
+    (tmp_path / "a b+c%20.txt").write_text("1 2\n3 4\n")
+    lines = folders.read_lines(spark, str(tmp_path))
+    assert [tuple(r) for r in lines.orderBy("line_no").collect()] == [("a b+c%20.txt", 1, b"1 2"), ("a b+c%20.txt", 2, b"3 4")]
+    assert "url" not in lines._jdf.queryExecution().optimizedPlan().toString().lower()
