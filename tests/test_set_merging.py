@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from graphloom.operators.certified import replay
+from graphloom.operators.small_graphs import mutual_merges
 from tests import brute
 
 TAU = 0.15
@@ -111,3 +112,27 @@ def test_partly_known_modules_keep_the_code_length_exact(seed, hub):
     assert math.isclose(told, real, rel_tol=1e-9)
     assert real <= start + 1e-12
     assert (result[result["kind"] == "merge"]["dl"].astype(float) <= 0).all()
+
+
+@pytest.mark.parametrize("hub", [True, False])
+@pytest.mark.parametrize("seed", range(6))
+def test_mutual_rounds_merge_best_pairs_and_keep_the_code_length_exact(seed, hub):
+    vertices, edges, x = _graph(seed, True, hub)
+    frame, start = _pairs(vertices, edges, x, set(vertices))
+    row = frame.iloc[0]
+    found, rest = mutual_merges(frame.assign(terms=start + row.prob_sum - brute.plogp(row.q_sum)), 0.1)
+    assert found[0][:2] == _first_pair(vertices, edges, x)
+    parent = {b: a for a, b, *_ in found}
+    module = {}
+    for v in vertices:
+        module[v] = v
+        while module[v] in parent:
+            module[v] = parent[module[v]]
+    real, table = _codelength(vertices, edges, x, module)
+    assert math.isclose(found[-1][3], real, rel_tol=1e-9) and real <= start
+    assert found[-1][5] == len(table) == len(vertices) - len(found)
+    flows = {(min(module[s], module[d]), max(module[s], module[d])) for s, d in edges if module[s] != module[d]}
+    assert set(zip(rest["m1"], rest["m2"])) == flows
+    for end in "12":
+        for m, *stats in rest[[f"{c}{end}" for c in "mnpwq"]].itertuples(index=False):
+            assert stats == pytest.approx(table[m])
