@@ -120,7 +120,8 @@ def test_mutual_rounds_merge_best_pairs_and_keep_the_code_length_exact(seed, hub
     vertices, edges, x = _graph(seed, True, hub)
     frame, start = _pairs(vertices, edges, x, set(vertices))
     row = frame.iloc[0]
-    found, rest = mutual_merges(frame.assign(terms=start + row.prob_sum - brute.plogp(row.q_sum)), 0.1)
+    found, rest, sizes = mutual_merges(frame.assign(terms=start + row.prob_sum - brute.plogp(row.q_sum)), 3)
+    assert sum(k for k, _ in sizes) == len(found) and sizes[0][1] == len(vertices)
     assert found[0][:2] == _first_pair(vertices, edges, x)
     parent = {b: a for a, b, *_ in found}
     module = {}
