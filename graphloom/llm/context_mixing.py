@@ -41,6 +41,8 @@ TUNING_FOLD = 9
 # Bytes of a word that choose its shard; shorter contexts are counted in SLOTS cells.
 HEAD, SLOTS, SEGMENTS = 3, 1 << 20, 16
 BLANK, BEFORE = 32, 1
+# Bytes of words whose chances are told at once; each takes some hundred bytes of memory meanwhile.
+RUN = 1 << 16
 # Weight of the whole beginning at first, by how often it was seen (0, 1, 3, 7, ... times).
 TRUST = np.array([0, 0.5, 0.65, 0.75, 0.8, 0.85, 0.9, 0.95, 1, 1])
 # Classes of texts, the part of texts in none, and the occurrences that a word's usual mix counts as.
@@ -237,8 +239,8 @@ class WordMixer:
 
     def __init__(self, data: np.ndarray, sizes: np.ndarray):
         self.begins = np.cumsum(sizes) - sizes
-        self.place = np.arange(len(data)) - np.repeat(self.begins, sizes)
-        self.byte = data.astype(np.int64)
+        self.place = (np.arange(len(data)) - np.repeat(self.begins, sizes)).astype(np.int32)
+        self.byte = data
         last, self.contexts = np.zeros(len(data), np.uint64), []
         for k in range(1, HEAD + 1):
             before = np.where(self.place >= k, data[np.maximum(np.arange(len(data)) - k, 0)], BEFORE)
@@ -255,49 +257,61 @@ class WordMixer:
         table = np.zeros(2 * SLOTS)
         for bit in range(8):
             told, one = self._bit(bit)
-            cells = np.concatenate([2 * _cell(c, told) + one for c in self.contexts])
-            table += np.bincount(cells, np.tile(counts, HEAD), 2 * SLOTS)
+            for context in self.contexts:
+                table += np.bincount(2 * _cell(context, told) + one, counts, 2 * SLOTS)
         return table.reshape(SLOTS, 2)
 
     def log2_chances(self, fitted: np.ndarray, tuning: np.ndarray, table: np.ndarray) -> np.ndarray:
         """log2 of the chance of each byte after those before it in its word."""
         result, seen = np.zeros(len(self.byte)), np.flatnonzero(tuning > 0)
-        order = np.random.default_rng(5).permutation(seen)
+        order, cases = np.random.default_rng(5).permutation(len(seen)), tuning[seen]
+        usual = table.astype(np.float64)
+        usual = np.log((usual[:, 1] + 0.05) / (usual[:, 0] + 0.05))
         for bit in range(8):
             told, one = self._bit(bit)
-            shared = np.empty((len(told), HEAD))
-            for k, context in enumerate(self.contexts):
-                cell = table[_cell(context, told)].astype(np.float64)
-                shared[:, k] = np.log((cell[:, 1] + 0.05) / (cell[:, 0] + 0.05))
             _, slot = np.unique(self.beginning ^ told, return_inverse=True)
 
-            def inputs(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-                own = np.stack([np.bincount(slot, counts * (one == b))[slot] for b in (0, 1)], axis=1)
-                own = np.where((self.place < HEAD)[:, None], table[_cell(self.contexts[-1], told)], own)
+            def by_beginning(counts: np.ndarray) -> np.ndarray:
+                return np.stack([np.bincount(slot, counts * (one == b)) for b in (0, 1)], axis=1)
+
+            def inputs(rows: np.ndarray | slice, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                cells = [_cell(c[rows], told[rows]) for c in self.contexts]
+                own = np.where((self.place[rows] < HEAD)[:, None], table[cells[-1]], counts[slot[rows]])
                 known = np.minimum(np.log2(own.sum(axis=1) + 1), len(TRUST) - 1).astype(np.int64)
-                # Filled column by column: a shard's bytes are many, and each array has a row per byte.
-                x = np.full((len(slot), HEAD + 2), 0.3)
-                x[:, :HEAD] = shared
+                x = np.full((len(own), HEAD + 2), 0.3)
+                for k, cell in enumerate(cells):
+                    x[:, k] = usual[cell]
                 x[:, HEAD] = np.log((own[:, 1] + 0.05) / (own[:, 0] + 0.05))
                 return x, known
 
-            x, gate = inputs(fitted)
+            # Weights are learned from the tuning part's bytes, so only these have all inputs at once.
+            x, gate = inputs(seen, by_beginning(fitted))
+            came = one[seen]
             rest = 1 - TRUST
             weights = np.stack([0 * rest, 0.3 * rest, 0.7 * rest, TRUST, 0 * rest], axis=1)
             for rows in np.array_split(order, max(1, min(len(seen) // 64, 200))) if len(seen) else ():
                 p = _squash((x[rows] * weights[gate[rows]]).sum(axis=1))
-                pull = np.sqrt(tuning[rows]) * (one[rows] - p)
+                pull = np.sqrt(cases[rows]) * (came[rows] - p)
                 step = np.zeros_like(weights)
                 np.add.at(step, gate[rows], pull[:, None] * x[rows].clip(-8, 8))
-                weights += 0.02 * step / np.maximum(np.bincount(gate[rows], np.sqrt(tuning[rows]), len(weights)), 1)[:, None]
-            refined = _came_true((x * weights[gate]).sum(axis=1), gate, tuning, one, len(weights))
-            x, gate = inputs(fitted + tuning)
-            mixed = (x * weights[gate]).sum(axis=1)
-            p = (3 * _squash(mixed) + refined[gate, _step(mixed)]) / 4
-            result += np.log2(np.where(one > 0, p, 1 - p))
+                weights += 0.02 * step / np.maximum(np.bincount(gate[rows], np.sqrt(cases[rows]), len(weights)), 1)[:, None]
+            mixed = np.concatenate([np.zeros(0), *((x[rows] * weights[gate[rows]]).sum(axis=1) for rows in _runs(len(seen)))])
+            refined = _came_true(mixed, gate, cases, came, len(weights))
+            del x, gate, mixed
+            counts = by_beginning(fitted + tuning)
+            for rows in _runs(len(told)):
+                x, gate = inputs(rows, counts)
+                mixed = (x * weights[gate]).sum(axis=1)
+                p = (3 * _squash(mixed) + refined[gate, _step(mixed)]) / 4
+                result[rows] += np.log2(np.where(one[rows] > 0, p, 1 - p))
         return result
 
 
+def _runs(n: int) -> Iterator[slice]:
+    """``n`` rows in runs of ``RUN``."""
+    return (slice(at, at + RUN) for at in range(0, n, RUN))
+
+
 def _cell(context: np.ndarray, told: np.ndarray) -> np.ndarray:
     return (((context ^ told) * _ODD) >> np.uint64(44)).astype(np.int64)
 

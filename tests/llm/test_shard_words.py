@@ -33,3 +33,20 @@ def test_words_asked_for_again_take_little_memory():
     assert many - few < 40 * 3000 * 40    # bytes for each word that is asked for again
     assert len(words.sizes) == 3000
     assert set(words.tuning) == {50} and set(words.classes[:, 0]) == {100}
+
+
+def _mixing_peak(kinds: int) -> int:
+    sizes = np.full(kinds, 8)
+    data = np.random.default_rng(3).integers(97, 123, 8 * kinds).astype(np.uint8)
+    data[7::8] = mixing.BLANK
+    mixer, table = mixing.WordMixer(data, sizes), np.zeros((mixing.SLOTS, 2), np.float32)
+    tracemalloc.start()
+    mixer.log2_chances(np.full(len(data), 2.0), np.repeat(np.arange(kinds) % 4 == 0, 8).astype(float), table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    return peak
+
+
+def test_mixing_takes_bounded_memory_for_each_byte_of_the_words():
+    _mixing_peak(10)
+    assert _mixing_peak(60_000) - _mixing_peak(20_000) < 160 * 8 * 40_000
