@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from graphloom.operators import small_graphs, walk
 from graphloom.plans import table_graphs
@@ -48,3 +50,12 @@ def test_more_steps_write_no_more_tables(spark, built, monkeypatch):
     once = len(written)
     table_graphs.pagerank_ten_steps(spark, built[0]).collect()
     assert len(written) == 2 * once
+
+
+def test_graphs_of_few_bytes_are_merged_in_several_tasks(spark):
+    vertices, edges, x = _graph(1, True, hub=False)
+    frame = _pairs(vertices, edges, x, set(vertices))[0].drop(columns=["out_k", "out_m1", "out_m2"])
+    pairs = spark.createDataFrame(pd.concat([frame.assign(graph_id=g) for g in range(16)]))
+    merges = small_graphs.merged(pairs).groupBy(F.spark_partition_id().alias("task"), "graph_id").count().collect()
+    assert len(merges) == 16 and len({r["count"] for r in merges}) == 1
+    assert len({r.task for r in merges}) > 1
